@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from transitlake import schema as S
 from transitlake.functions.geo import cell_index, cell_label
 from transitlake.functions.measures import exact_mean, round_half_away, share
+from transitlake.operators.quality import SILVER_WITH, duck_mean
 from transitlake.rules import DEFAULT_RULES, Rules
 
 ZONE_LAT = "zone_lat"
@@ -174,3 +175,70 @@ def line_name_variants(silver: DataFrame) -> DataFrame:
         .filter(F.col("name_count") >= 2)
         .select(S.LINE, "name_count", "names", "rows")
     )
+
+
+# Reference SQL (DuckDB dialect) over ``bronze_positions``, built on Silver.
+
+CELL_SQL = ("CAST(floor(latitude / 0.01::DOUBLE) AS BIGINT) AS ilat, "
+            "CAST(floor(longitude / 0.01::DOUBLE) AS BIGINT) AS ilon")
+LABEL_SQL = "round(ilat * 0.01::DOUBLE, 6) AS zone_lat, round(ilon * 0.01::DOUBLE, 6) AS zone_lon"
+CELLS_CTE = f", cells AS (SELECT *, {CELL_SQL} FROM silver)\n"
+CELLS_WITH = SILVER_WITH + CELLS_CTE
+
+FIX_GRID_CELL_SQL = CELLS_WITH + (
+    f"SELECT id_veiculo, timestamp_posicao, latitude, longitude, {LABEL_SQL} FROM cells")
+
+SPEED_BY_ZONE_SELECT = f"""SELECT {LABEL_SQL}, {duck_mean('velocidade')} AS velocidade_media,
+  round(max(velocidade), 2) AS velocidade_max, round(min(velocidade), 2) AS velocidade_min,
+  count(id_veiculo) AS total_registros
+FROM cells GROUP BY ilat, ilon"""
+
+SPEED_BY_ZONE_SQL = CELLS_WITH + SPEED_BY_ZONE_SELECT
+
+SPEED_BY_LINE_DAY_SQL = SILVER_WITH + f"""SELECT id_linha, nome_linha, data_posicao,
+  {duck_mean('velocidade')} AS velocidade_media, count(*) AS total_registros,
+  count(DISTINCT id_veiculo) AS total_veiculos
+FROM silver GROUP BY id_linha, nome_linha, data_posicao"""
+
+VEHICLE_DAILY_STATS_SQL = SILVER_WITH + f"""SELECT id_veiculo, data_posicao,
+  {duck_mean('velocidade')} AS velocidade_media, count(*) AS total_registros,
+  count(DISTINCT id_linha) AS total_linhas, round(max(velocidade), 2) AS velocidade_max
+FROM silver GROUP BY id_veiculo, data_posicao"""
+
+ZONE_DAY_SPEED_SQL = CELLS_WITH + f"""SELECT {LABEL_SQL}, data_posicao,
+  {duck_mean('velocidade')} AS velocidade_media, round(min(velocidade), 2) AS velocidade_min,
+  round(max(velocidade), 2) AS velocidade_max, count(*) AS total_registros,
+  count(DISTINCT id_veiculo) AS total_veiculos
+FROM cells GROUP BY ilat, ilon, data_posicao"""
+
+ZONE_HOUR_PROFILE_SQL = CELLS_WITH + f"""SELECT {LABEL_SQL}, CAST(hour(timestamp_posicao) AS INTEGER) AS hora,
+  {duck_mean('velocidade')} AS velocidade_media, count(*) AS total_registros,
+  count(DISTINCT data_posicao) AS dias
+FROM cells GROUP BY ilat, ilon, hour(timestamp_posicao)"""
+
+LINE_HOUR_SPEED_SQL = SILVER_WITH + f"""SELECT id_linha, data_posicao,
+  CAST(hour(timestamp_posicao) AS INTEGER) AS hora, {duck_mean('velocidade')} AS velocidade_media,
+  count(*) AS total_registros, count(DISTINCT id_veiculo) AS total_veiculos
+FROM silver GROUP BY id_linha, data_posicao, hour(timestamp_posicao)"""
+
+STOPPED_SHARE_BY_ZONE_SQL = CELLS_WITH + f"""SELECT {LABEL_SQL}, count(*) AS total_registros,
+  count(*) FILTER (WHERE velocidade = 0) AS parados,
+  CAST(round(CAST(count(*) FILTER (WHERE velocidade = 0) AS DECIMAL(38, 0))
+             / CAST(count(*) AS DECIMAL(38, 0)), 4) AS DOUBLE) AS share_parados
+FROM cells GROUP BY ilat, ilon"""
+
+FLEET_ACTIVITY_BY_DAY_SQL = SILVER_WITH + f"""SELECT data_posicao, count(*) AS total_registros,
+  count(DISTINCT id_veiculo) AS total_veiculos, count(DISTINCT id_linha) AS total_linhas,
+  {duck_mean('velocidade')} AS velocidade_media
+FROM silver GROUP BY data_posicao"""
+
+VEHICLE_LINE_CHANGES_SQL = SILVER_WITH + """SELECT id_veiculo, data_posicao,
+  CAST(count(DISTINCT id_linha) AS BIGINT) AS total_linhas,
+  list_sort(list(DISTINCT id_linha) FILTER (WHERE id_linha IS NOT NULL)) AS linhas,
+  count(*) AS total_registros
+FROM silver GROUP BY id_veiculo, data_posicao HAVING count(DISTINCT id_linha) >= 2"""
+
+LINE_NAME_VARIANTS_SQL = SILVER_WITH + """SELECT id_linha, CAST(count(DISTINCT nome_linha) AS BIGINT) AS name_count,
+  list_sort(list(DISTINCT nome_linha)) AS names, count(*) AS rows
+FROM silver WHERE id_linha IS NOT NULL AND nome_linha IS NOT NULL
+GROUP BY id_linha HAVING count(DISTINCT nome_linha) >= 2"""

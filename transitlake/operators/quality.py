@@ -218,3 +218,112 @@ def funnel_by_ingest_day(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         S.INGEST_DATE, F.col("s").alias("status"), "rows")
     return rejected.unionByName(dedup).filter(F.col("rows") > 0).select(
         S.INGEST_DATE, "status", F.col("rows").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) over the landed table ``bronze_positions``.
+# The fragments compose the typed rows, the valid rows and Silver as CTEs.
+
+def duck_double(col: str) -> str:
+    """DuckDB text of :func:`strict_double`."""
+    t = f"trim({col})"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+            f"OR {t} = 'NaN' THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+def duck_fix_time(col: str) -> str:
+    """DuckDB text of :func:`parse_fix_time` for the default format."""
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} "
+            f"[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def duck_mean(col: str) -> str:
+    """DuckDB exact mean rounded half away from zero to 2 decimals (cents arithmetic)."""
+    s = f"sum(CAST(round({col} * 100) AS HUGEINT))"
+    n = f"count({col})"
+    return f"(CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) AS DOUBLE) / 100)"
+
+
+def typed_cte(source: str = "bronze_positions") -> str:
+    """DuckDB CTE ``typed``: :func:`conform_schema` over a landed table."""
+    return f"""typed AS (
+  SELECT record_id, id_veiculo, {duck_fix_time('timestamp_posicao')} AS timestamp_posicao,
+    {duck_double('latitude')} AS latitude, {duck_double('longitude')} AS longitude,
+    {duck_double('velocidade')} AS velocidade, {duck_double('direcao')} AS direcao,
+    id_linha, nome_linha, CAST(data_ingestao AS TIMESTAMP) AS data_ingestao, ingest_date
+  FROM {source})"""
+
+
+TYPED_CTE = typed_cte()
+
+STATUS_CTE = """statused AS (
+  SELECT *, CASE
+      WHEN id_veiculo IS NULL OR timestamp_posicao IS NULL OR latitude IS NULL
+           OR longitude IS NULL THEN 'missing_field'
+      WHEN NOT (latitude BETWEEN -20.05::DOUBLE AND -19.75::DOUBLE
+                AND longitude BETWEEN -44.05::DOUBLE AND -43.85::DOUBLE) THEN 'off_grid'
+      WHEN velocidade > 100::DOUBLE THEN 'speed_outlier'
+      WHEN velocidade IS NULL THEN 'missing_speed' END AS pre
+  FROM typed)"""
+
+RANKED_CTE = """ranked AS (
+  SELECT *, CASE WHEN pre IS NOT NULL THEN pre
+      WHEN row_number() OVER (PARTITION BY pre, id_veiculo, timestamp_posicao
+                              ORDER BY data_ingestao DESC NULLS LAST, record_id DESC) = 1
+      THEN 'silver' ELSE 'superseded' END AS status
+  FROM statused)"""
+
+SILVER_CTE = """silver AS (
+  SELECT record_id, id_veiculo, timestamp_posicao, latitude, longitude, velocidade, direcao,
+         id_linha, nome_linha, data_ingestao, strftime(timestamp_posicao, '%Y-%m-%d') AS data_posicao
+  FROM ranked WHERE status = 'silver')"""
+
+SILVER_CHAIN = f"{STATUS_CTE},\n{RANKED_CTE},\n{SILVER_CTE}\n"
+SILVER_WITH = f"WITH {TYPED_CTE},\n{SILVER_CHAIN}"
+
+CONFORM_SCHEMA_SQL = f"WITH {TYPED_CTE}\nSELECT * FROM typed"
+
+PARSE_FIX_TIME_SQL = (
+    f"SELECT record_id, timestamp_posicao AS fix_text, "
+    f"{duck_fix_time('timestamp_posicao')} AS fix_time FROM bronze_positions")
+
+REQUIRE_FIELDS_SQL = (
+    f"WITH {TYPED_CTE}\nSELECT * FROM typed WHERE id_veiculo IS NOT NULL "
+    "AND timestamp_posicao IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+
+GEOFENCE_INSIDE_SQL = (
+    f"WITH {TYPED_CTE},\n{STATUS_CTE}\nSELECT * EXCLUDE (pre) FROM statused "
+    "WHERE pre IS NULL OR pre IN ('speed_outlier', 'missing_speed')")
+
+QUARANTINE_OFF_GRID_SQL = (
+    f"WITH {TYPED_CTE},\n{STATUS_CTE}\nSELECT * EXCLUDE (pre) FROM statused WHERE pre = 'off_grid'")
+
+SPEED_VALID_SQL = (
+    f"WITH {TYPED_CTE},\n{STATUS_CTE}\nSELECT * EXCLUDE (pre) FROM statused WHERE pre IS NULL")
+
+SPEED_OUTLIER_ROWS_SQL = (
+    f"WITH {TYPED_CTE},\n{STATUS_CTE}\nSELECT * EXCLUDE (pre) FROM statused "
+    "WHERE pre = 'speed_outlier'")
+
+SILVER_ROWS_SQL = SILVER_WITH + "SELECT * FROM silver"
+
+CLASSIFY_FIX_STATUS_SQL = SILVER_WITH + "SELECT record_id, data_ingestao, status FROM ranked"
+
+LATEST_COPY_PER_FIX_SQL = f"""WITH {TYPED_CTE}
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_veiculo, timestamp_posicao
+                               ORDER BY data_ingestao DESC NULLS LAST, record_id DESC) AS rn
+  FROM typed) WHERE rn = 1"""
+
+FUNNEL_TAIL = """, names AS (
+  SELECT * FROM (VALUES ('missing_field', 1), ('off_grid', 2), ('speed_outlier', 3),
+                        ('missing_speed', 4), ('superseded', 5), ('silver', 6)) AS t(status, o))
+SELECT n.status, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
+FROM names n LEFT JOIN (SELECT status, count(*) AS rows FROM ranked GROUP BY status) c
+  ON n.status = c.status
+ORDER BY n.o"""
+
+QUALITY_FUNNEL_SQL = SILVER_WITH + FUNNEL_TAIL
+
+FUNNEL_BY_INGEST_DAY_SQL = SILVER_WITH + (
+    "SELECT ingest_date, status, count(*) AS rows FROM ranked GROUP BY ingest_date, status")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake import schema as S
+from transitlake.operators.quality import SILVER_WITH
 from transitlake.functions.measures import share
 
 TRIP_KEY = (S.VEHICLE, S.LINE, S.FIX_DAY)
@@ -76,3 +77,35 @@ def outcome_counts(scored: DataFrame, late_s: int = 300) -> DataFrame:
         .otherwise(F.lit("early"))
     )
     return scored.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("trips"))
+
+
+# Reference SQL (DuckDB dialect) over ``trip_schedule`` and ``bronze_positions``.
+
+PUNCTUALITY_WITH = SILVER_WITH + """, ff AS (
+  SELECT id_veiculo, id_linha, data_posicao, min(timestamp_posicao) AS first_fix
+  FROM silver WHERE id_linha IS NOT NULL GROUP BY id_veiculo, id_linha, data_posicao),
+scored AS (
+  SELECT s.schedule_id, s.id_veiculo, s.id_linha, s.data_posicao,
+    CAST(s.scheduled_start AS TIMESTAMP) AS scheduled_start, ff.first_fix,
+    epoch_us(ff.first_fix) // 1000000 - epoch_us(CAST(s.scheduled_start AS TIMESTAMP)) // 1000000
+      AS delay_s
+  FROM trip_schedule s LEFT JOIN ff ON s.id_veiculo = ff.id_veiculo
+    AND s.id_linha = ff.id_linha AND s.data_posicao = ff.data_posicao),
+punct AS (SELECT *, coalesce(delay_s BETWEEN -60 AND 300, false) AS on_time FROM scored)
+"""
+
+PUNCTUALITY_SQL = PUNCTUALITY_WITH + "SELECT * FROM punct"
+
+PUNCTUALITY_BY_LINE_DAY_SQL = PUNCTUALITY_WITH + """SELECT id_linha, data_posicao,
+  count(*) AS viagens, count(*) FILTER (WHERE on_time) AS no_horario,
+  count(*) FILTER (WHERE delay_s > 300) AS atrasadas,
+  count(*) FILTER (WHERE delay_s < -60) AS adiantadas,
+  count(*) FILTER (WHERE first_fix IS NULL) AS sem_registro,
+  CAST(round(CAST(count(*) FILTER (WHERE on_time) AS DECIMAL(38, 0))
+             / CAST(count(*) AS DECIMAL(38, 0)), 4) AS DOUBLE) AS share_no_horario
+FROM punct GROUP BY id_linha, data_posicao"""
+
+MISSED_TRIPS_SQL = PUNCTUALITY_WITH + """SELECT p.schedule_id, p.id_veiculo, p.id_linha, p.data_posicao,
+  EXISTS (SELECT 1 FROM silver s WHERE s.id_veiculo = p.id_veiculo
+          AND s.data_posicao = p.data_posicao) AS ran_other_line
+FROM punct p WHERE p.first_fix IS NULL"""

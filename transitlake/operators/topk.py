@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from transitlake import schema as S
 from transitlake.functions.geo import cell_label
 from transitlake.operators.marts import _ILAT, _ILON, ZONE_LAT, ZONE_LON, with_cell_index
+from transitlake.operators.marts import CELLS_WITH, LABEL_SQL
+from transitlake.operators.quality import SILVER_WITH
 from transitlake.rules import DEFAULT_RULES, Rules
 
 
@@ -55,3 +57,26 @@ def busiest_lines_per_day(silver: DataFrame, k: int = 5) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select(S.FIX_DAY, F.col("rank").cast("int"), S.LINE, "total_registros", "total_veiculos")
     )
+
+
+# Reference SQL (DuckDB dialect) over ``bronze_positions``, built on Silver.
+
+SLOWEST_ZONES_PER_DAY_SQL = CELLS_WITH + f""", cd AS (
+  SELECT data_posicao, {LABEL_SQL}, sum(CAST(round(velocidade * 100) AS HUGEINT)) AS s,
+         count(*) AS total_registros
+  FROM cells GROUP BY data_posicao, ilat, ilon HAVING count(*) >= 20),
+r AS (SELECT *, row_number() OVER (PARTITION BY data_posicao
+        ORDER BY CAST(s AS DOUBLE) / total_registros, zone_lat, zone_lon) AS rk FROM cd)
+SELECT data_posicao, CAST(rk AS INTEGER) AS rank, zone_lat, zone_lon,
+  CAST(sign(s) * ((2 * abs(s) + total_registros) // (2 * total_registros)) AS DOUBLE) / 100
+    AS velocidade_media, total_registros
+FROM r WHERE rk <= 10"""
+
+BUSIEST_LINES_PER_DAY_SQL = SILVER_WITH + """, ld AS (
+  SELECT data_posicao, id_linha, count(*) AS total_registros,
+         count(DISTINCT id_veiculo) AS total_veiculos
+  FROM silver WHERE id_linha IS NOT NULL GROUP BY data_posicao, id_linha),
+r AS (SELECT *, row_number() OVER (PARTITION BY data_posicao
+        ORDER BY total_registros DESC, id_linha) AS rk FROM ld)
+SELECT data_posicao, CAST(rk AS INTEGER) AS rank, id_linha, total_registros, total_veiculos
+FROM r WHERE rk <= 5"""

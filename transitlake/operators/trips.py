@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from transitlake import schema as S
 from transitlake.functions.geo import EARTH_RADIUS_M, cell_index, cell_label, haversine_m
 from transitlake.functions.measures import exact_mean, round_half_away
+from transitlake.operators.quality import SILVER_WITH, duck_mean
 from transitlake.rules import DEFAULT_RULES, Rules
 
 VEHICLE_DAY = (S.VEHICLE, S.FIX_DAY)
@@ -169,3 +170,73 @@ def vehicle_day_report(silver: DataFrame, radius_m: float = EARTH_RADIUS_M) -> D
         )
         .withColumn("span_s", _secs(F.col("last_fix")) - _secs(F.col("first_fix")))
     )
+
+
+# Reference SQL (DuckDB dialect) over ``bronze_positions``, built on Silver.
+
+_EPOCH = "(epoch_us({0}) // 1000000)"
+LEGS_WITH = SILVER_WITH + """, seq AS (
+  SELECT *, lag(timestamp_posicao) OVER w AS prev_fix, lag(latitude) OVER w AS plat,
+         lag(longitude) OVER w AS plon
+  FROM silver WINDOW w AS (PARTITION BY id_veiculo, data_posicao ORDER BY timestamp_posicao)),
+legs AS (
+  SELECT *, CAST(round(2 * 6371008.8 * asin(least(1, sqrt(
+      pow(sin((radians(latitude) - radians(plat)) / 2), 2)
+      + cos(radians(plat)) * cos(radians(latitude))
+        * pow(sin((radians(longitude) - radians(plon)) / 2), 2))))) AS BIGINT) AS leg_m
+  FROM seq)
+"""
+
+VEHICLE_DISTANCE_SQL = LEGS_WITH + """SELECT id_veiculo, data_posicao,
+  CAST(coalesce(sum(leg_m), 0) AS BIGINT) AS distance_m, count(*) AS total_registros
+FROM legs GROUP BY id_veiculo, data_posicao"""
+
+VEHICLE_ACTIVE_HOURS_SQL = SILVER_WITH + """SELECT id_veiculo, data_posicao,
+  count(DISTINCT hour(timestamp_posicao)) AS horas_ativas
+FROM silver GROUP BY id_veiculo, data_posicao"""
+
+LEAD_TIME_SQL = SILVER_WITH + f"""SELECT id_veiculo, id_linha, data_posicao,
+  min(timestamp_posicao) AS first_fix, max(timestamp_posicao) AS last_fix,
+  {_EPOCH.format('max(timestamp_posicao)')} - {_EPOCH.format('min(timestamp_posicao)')} AS lead_time_s,
+  count(*) AS total_registros
+FROM silver GROUP BY id_veiculo, id_linha, data_posicao"""
+
+GPS_GAPS_SQL = LEGS_WITH + f"""SELECT id_veiculo, data_posicao, prev_fix AS gap_start,
+  timestamp_posicao AS gap_end,
+  {_EPOCH.format('timestamp_posicao')} - {_EPOCH.format('prev_fix')} AS gap_s
+FROM legs WHERE {_EPOCH.format('timestamp_posicao')} - {_EPOCH.format('prev_fix')} > 600"""
+
+IMPLIED_SPEED_JUMPS_SQL = LEGS_WITH + f""", j AS (
+  SELECT *, {_EPOCH.format('timestamp_posicao')} - {_EPOCH.format('prev_fix')} AS secs FROM legs
+  WHERE prev_fix IS NOT NULL)
+SELECT id_veiculo, data_posicao, prev_fix, timestamp_posicao AS fix, leg_m,
+  CAST((2 * leg_m * 36 + secs) // (2 * secs) AS DOUBLE) / 10 AS implied_kmh
+FROM j WHERE leg_m * 36 > 1200 * secs"""
+
+DWELL_PERIODS_SQL = SILVER_WITH + f""", f AS (
+  SELECT *, velocidade = 0 AS stop,
+    coalesce(lag(velocidade = 0) OVER w, false) AS prev_stop
+  FROM silver WINDOW w AS (PARTITION BY id_veiculo, data_posicao ORDER BY timestamp_posicao)),
+g AS (
+  SELECT *, sum(CASE WHEN stop AND NOT prev_stop THEN 1 ELSE 0 END) OVER (
+    PARTITION BY id_veiculo, data_posicao ORDER BY timestamp_posicao
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM f),
+d AS (
+  SELECT id_veiculo, data_posicao, run, min(timestamp_posicao) AS dwell_start,
+    max(timestamp_posicao) AS dwell_end, count(*) AS fixes,
+    arg_min(latitude, timestamp_posicao) AS lat0, arg_min(longitude, timestamp_posicao) AS lon0
+  FROM g WHERE stop GROUP BY id_veiculo, data_posicao, run HAVING count(*) >= 2)
+SELECT id_veiculo, data_posicao, dwell_start, dwell_end, fixes,
+  {_EPOCH.format('dwell_end')} - {_EPOCH.format('dwell_start')} AS dwell_s,
+  round(floor(lat0 / 0.01::DOUBLE) * 0.01::DOUBLE, 6) AS zone_lat,
+  round(floor(lon0 / 0.01::DOUBLE) * 0.01::DOUBLE, 6) AS zone_lon
+FROM d"""
+
+VEHICLE_DAY_REPORT_SQL = LEGS_WITH + f"""SELECT id_veiculo, data_posicao, count(*) AS total_registros,
+  {duck_mean('velocidade')} AS velocidade_media, round(max(velocidade), 2) AS velocidade_max,
+  CAST(coalesce(sum(leg_m), 0) AS BIGINT) AS distance_m,
+  count(DISTINCT hour(timestamp_posicao)) AS horas_ativas,
+  min(timestamp_posicao) AS first_fix, max(timestamp_posicao) AS last_fix,
+  {_EPOCH.format('max(timestamp_posicao)')} - {_EPOCH.format('min(timestamp_posicao)')} AS span_s
+FROM legs GROUP BY id_veiculo, data_posicao"""

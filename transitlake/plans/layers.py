@@ -33,7 +33,13 @@ from transitlake import schema as S
 from transitlake.operators import marts
 from transitlake.operators.conform import conform_schema
 from transitlake.operators.profiles import touched_days
+from transitlake.operators.marts import CELLS_WITH, VEHICLE_DAILY_STATS_SQL
 from transitlake.operators.quality import (
+    FUNNEL_TAIL,
+    SILVER_CHAIN,
+    SILVER_WITH,
+    duck_fix_time,
+    typed_cte,
     funnel_rows,
     latest_copy,
     precheck_status,
@@ -44,6 +50,7 @@ from transitlake.functions.parsing import day_key, parse_fix_time
 from transitlake.plans import fs
 from transitlake.rules import DEFAULT_RULES, Rules
 from transitlake.sources import feed
+from transitlake.sources.feed import LANDED_PAGES_CTE
 from transitlake.sources.tables import read_bronze, read_silver, read_table
 
 GOLD_TABLES = ("speed_by_zone", "speed_by_line_day", "vehicle_daily_stats")
@@ -461,3 +468,40 @@ def daily_run(spark: SparkSession, pages: DataFrame, paths: TablePaths,
         refresh_touched_days(spark, bronze, paths, d, rules)
     silver_to_gold(spark, read_silver(spark, paths.silver), paths, rules)
     return funnel_rows(spark, conform_schema(bronze, rules), rules)
+
+
+# Reference SQL (DuckDB dialect) of what the layer jobs leave behind.
+
+_LATEST_DAYS = f"""touched AS (
+  SELECT DISTINCT strftime({duck_fix_time('timestamp_posicao')}, '%Y-%m-%d') AS day
+  FROM bronze_positions WHERE ingest_date = (SELECT max(ingest_date) FROM bronze_positions)
+    AND {duck_fix_time('timestamp_posicao')} IS NOT NULL)"""
+
+REFRESH_TOUCHED_DAYS_SQL = (
+    SILVER_WITH + ", " + _LATEST_DAYS
+    + "\nSELECT * FROM silver WHERE data_posicao IN (SELECT day FROM touched)")
+
+REFRESH_GOLD_TOUCHED_DAYS_SQL = (
+    "WITH v AS (" + VEHICLE_DAILY_STATS_SQL + "),\n" + _LATEST_DAYS
+    + "\nSELECT * FROM v WHERE data_posicao IN (SELECT day FROM touched)")
+
+SILVER_TO_GOLD_SQL = CELLS_WITH + """SELECT 'speed_by_zone' AS table_name,
+  (SELECT count(*) FROM (SELECT DISTINCT ilat, ilon FROM cells)) AS row_count,
+  (SELECT count(*) FROM silver) AS total_registros
+UNION ALL SELECT 'speed_by_line_day',
+  (SELECT count(*) FROM (SELECT DISTINCT id_linha, nome_linha, data_posicao FROM silver)),
+  (SELECT count(*) FROM silver)
+UNION ALL SELECT 'vehicle_daily_stats',
+  (SELECT count(*) FROM (SELECT DISTINCT id_veiculo, data_posicao FROM silver)),
+  (SELECT count(*) FROM silver)"""
+
+DAILY_RUN_SQL = (
+    "WITH " + LANDED_PAGES_CTE + """,
+combined AS (
+  SELECT record_id, id_veiculo, timestamp_posicao, latitude, longitude, velocidade, direcao,
+         id_linha, nome_linha, CAST(data_ingestao AS TIMESTAMP) AS data_ingestao, ingest_date
+  FROM bronze_positions
+  UNION ALL
+  SELECT record_id, id_veiculo, timestamp_posicao, latitude, longitude, velocidade, direcao,
+         id_linha, nome_linha, data_ingestao, ingest_date FROM landed),
+""" + typed_cte("combined") + ",\n" + SILVER_CHAIN + FUNNEL_TAIL)
