@@ -36,7 +36,11 @@ def bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
-    return utc_session(spark).read.parquet(f"{folder}/{PAGES_TABLE}.parquet")
+    """The fetched feed pages, with their declared column types."""
+    from transitlake.streaming.pages import PAGE_SCHEMA
+
+    df = utc_session(spark).read.parquet(f"{folder}/{PAGES_TABLE}.parquet")
+    return df.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in PAGE_SCHEMA.split(", ")])
 
 
 def trip_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,3 +401,57 @@ def punctuality_by_line_day_job(spark, folder):
 def missed_trips_job(spark, folder):
     s = silver(spark, folder)
     return schedule.missed_trips(schedule.punctuality(trip_plan(spark, folder), s), s)
+
+
+# --- streams ------------------------------------------------------------------------------
+
+
+def _streamed(spark, folder, name, gold):
+    from transitlake.streaming import positions
+
+    paths = positions.StreamPaths(fresh_root(spark, name))
+    layers.land_bronze(spark, bronze(spark, folder), paths)
+    positions.stream_silver(spark, paths.bronze, paths, gold=gold)
+    return paths
+
+
+def stream_bronze_to_silver_job(spark, folder):
+    """Silver kept by the streaming upkeep after all landed rows streamed in."""
+    paths = _streamed(spark, folder, "stream_silver", gold=False)
+    return read_silver(spark, paths.silver)
+
+
+def stream_quality_funnel_job(spark, folder):
+    from transitlake.streaming import positions
+
+    paths = _streamed(spark, folder, "stream_funnel", gold=False)
+    return positions.stream_funnel(spark, paths)
+
+
+def stream_speed_by_line_day_job(spark, folder):
+    paths = _streamed(spark, folder, "stream_line_day", gold=True)
+    return layers.read_gold(spark, paths, "speed_by_line_day")
+
+
+def stream_vehicle_daily_stats_job(spark, folder):
+    paths = _streamed(spark, folder, "stream_vehicle_day", gold=True)
+    return layers.read_gold(spark, paths, "vehicle_daily_stats")
+
+
+def stream_zone_speed_windows_job(spark, folder):
+    from transitlake.streaming import positions
+
+    paths = _streamed(spark, folder, "stream_windows", gold=True)
+    return positions.read_windows(spark, paths)
+
+
+def stream_pages_to_bronze_job(spark, folder):
+    """Spool the fetched pages in fetch order and land them with the page stream."""
+    from transitlake.streaming import pages as page_stream
+
+    root = fresh_root(spark, "stream_pages")
+    page_stream.spool_pages(spark, pages(spark, folder), f"{root}/spool")
+    first = layers.next_record_id(bronze(spark, folder))
+    page_stream.land_pages_stream(spark, f"{root}/spool", f"{root}/landing",
+                                  f"{root}/_checkpoints/landing", first)
+    return page_stream.read_landing(spark, f"{root}/landing")

@@ -94,31 +94,19 @@ class StopRequested(RuntimeError):
     """Raised by a build asked to stop after a given step (used to test restarts)."""
 
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+def _write(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...] = (),
+           dynamic: bool = False) -> None:
+    """Write Parquet; ``dynamic`` replaces only the partitions the rows fall in.
 
-
-class _overwrite_mode:
-    """Set the partition overwrite mode for the writes inside, then restore it."""
-
-    def __init__(self, spark: SparkSession, mode: str):
-        self.spark, self.mode, self.before = spark, mode, None
-
-    def __enter__(self):
-        self.before = self.spark.conf.get(_OVERWRITE_MODE, "static")
-        self.spark.conf.set(_OVERWRITE_MODE, self.mode)
-        return self
-
-    def __exit__(self, *exc):
-        self.spark.conf.set(_OVERWRITE_MODE, self.before)
-        return False
-
-
-def _write(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...] = ()) -> None:
+    The overwrite mode is a per-write option, so it holds whatever session
+    (for example a streaming micro-batch's) runs the write.
+    """
+    w = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = w.write.mode(mode).option("partitionOverwriteMode",
+                                       "dynamic" if dynamic else "static")
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
-        df.write.mode(mode).partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode(mode).parquet(path)
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def reject_rows(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -243,15 +231,13 @@ def build_silver(spark: SparkSession, bronze: DataFrame, paths: TablePaths,
           (S.MISSING_FIELD, S.OFF_GRID, S.SPEED_OUTLIER, S.MISSING_SPEED)],
         F.count_if(F.col(S.STATUS).isNull()).alias("valid"),
     )
-    with _overwrite_mode(spark, "static"):
-        _write(counted.filter(F.col(S.STATUS).isin(*REJECT_STATUSES)), paths.rejects,
-               "overwrite", (S.STATUS, S.INGEST_DATE))
+    _write(counted.filter(F.col(S.STATUS).isin(*REJECT_STATUSES)), paths.rejects,
+           "overwrite", (S.STATUS, S.INGEST_DATE))
     if stop_after == "rejects":
         raise StopRequested("stopped after the reject tables")
     kept = Observation("transitlake_silver")
     silver = silver_from_typed(typed, rules).observe(kept, F.count(F.lit(1)).alias("silver"))
-    with _overwrite_mode(spark, "static"):
-        _write(silver, paths.silver, "overwrite", (S.FIX_DAY,))
+    _write(silver, paths.silver, "overwrite", (S.FIX_DAY,))
     counts = dict(obs.get)
     counts[S.SILVER] = kept.get["silver"]
     counts[S.SUPERSEDED] = counts.pop("valid") - counts[S.SILVER]
@@ -313,11 +299,12 @@ def refresh_touched_days(spark: SparkSession, bronze: DataFrame, paths: TablePat
         days = fix_days_of_batch(bronze, ingest_date, rules)
     typed = conform_schema(bronze, rules)
     batch = typed.filter(F.col(S.INGEST_DATE) == F.lit(ingest_date).cast("date"))
-    with _overwrite_mode(spark, "dynamic"):
-        _write(reject_rows(batch, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE))
-        if days:
-            on_days = typed.filter(day_key(F.col(S.FIX_TIME)).isin(*days))
-            _write(silver_from_typed(on_days, rules), paths.silver, "overwrite", (S.FIX_DAY,))
+    _write(reject_rows(batch, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE),
+           dynamic=True)
+    if days:
+        on_days = typed.filter(day_key(F.col(S.FIX_TIME)).isin(*days))
+        _write(silver_from_typed(on_days, rules), paths.silver, "overwrite", (S.FIX_DAY,),
+               dynamic=True)
     return read_silver(spark, paths.silver).filter(F.col(S.FIX_DAY).isin(*days))
 
 
@@ -336,9 +323,9 @@ def upsert_batch(spark: SparkSession, batch_bronze: DataFrame, paths: TablePaths
     days = valid.select(S.FIX_DAY).distinct()
     current = _on_days(read_silver(spark, paths.silver), F.col(S.FIX_DAY), days)
     merged = latest_copy(current.unionByName(valid)).checkpoint()
-    with _overwrite_mode(spark, "dynamic"):
-        _write(reject_rows(typed, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE))
-        _write(merged, paths.silver, "overwrite", (S.FIX_DAY,))
+    _write(reject_rows(typed, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE),
+           dynamic=True)
+    _write(merged, paths.silver, "overwrite", (S.FIX_DAY,), dynamic=True)
     return read_silver(spark, paths.silver)
 
 
@@ -409,8 +396,7 @@ def write_gold(spark: SparkSession, silver: DataFrame, paths: TablePaths, table:
                rules: Rules = DEFAULT_RULES) -> None:
     """Write one Gold table from Silver, replacing its earlier content."""
     parts = (S.FIX_DAY,) if table in DAY_KEYED_GOLD else ()
-    with _overwrite_mode(spark, "static"):
-        _write(gold_frames(silver, rules)[table], paths.gold(table), "overwrite", parts)
+    _write(gold_frames(silver, rules)[table], paths.gold(table), "overwrite", parts)
 
 
 def silver_to_gold(spark: SparkSession, silver: DataFrame, paths: TablePaths,
@@ -426,8 +412,7 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, paths: TablePaths,
         frame = frame.observe(obs, F.count(F.lit(1)).alias("n"),
                               F.sum("total_registros").alias("total"))
         parts = (S.FIX_DAY,) if name in DAY_KEYED_GOLD else ()
-        with _overwrite_mode(spark, "static"):
-            _write(frame, paths.gold(name), "overwrite", parts)
+        _write(frame, paths.gold(name), "overwrite", parts)
         m = obs.get
         out.append((name, int(m["n"]), int(m["total"] or 0)))
     return spark.createDataFrame(out, "table_name string, row_count bigint, total_registros bigint")
@@ -444,9 +429,8 @@ def refresh_gold_touched_days(spark: SparkSession, paths: TablePaths, days: list
     silver = read_silver(spark, paths.silver)
     if days:
         frames = gold_frames(silver.filter(F.col(S.FIX_DAY).isin(*days)), rules)
-        with _overwrite_mode(spark, "dynamic"):
-            for name in DAY_KEYED_GOLD:
-                _write(frames[name], paths.gold(name), "overwrite", (S.FIX_DAY,))
+        for name in DAY_KEYED_GOLD:
+            _write(frames[name], paths.gold(name), "overwrite", (S.FIX_DAY,), dynamic=True)
     write_gold(spark, silver, paths, "speed_by_zone", rules)
 
 
