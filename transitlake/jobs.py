@@ -455,3 +455,29 @@ def stream_pages_to_bronze_job(spark, folder):
     page_stream.land_pages_stream(spark, f"{root}/spool", f"{root}/landing",
                                   f"{root}/_checkpoints/landing", first)
     return page_stream.read_landing(spark, f"{root}/landing")
+
+
+# --- live feed ----------------------------------------------------------------------------
+
+
+def live_feed_scan_job(spark, folder):
+    """Scan the feed through the ``ckan_positions`` source, served from saved responses.
+
+    The fetched bodies are first saved by Spark as one folder per request
+    offset, the layout the source reads for a ``file:`` base URL.
+    """
+    from transitlake.sources import ckan
+
+    saved = fresh_root(spark, "feed_responses")
+    p = pages(spark, folder)
+    p.filter(F.col("http_status") == 200).select("request_offset", "body").write.partitionBy(
+        "request_offset").text(saved)
+    bounds = p.agg(F.max("request_offset").alias("top"), F.max("request_limit").alias("lim"),
+                   F.min("resource_id").alias("rid")).first()
+    limit = int(bounds["lim"] or 1000)
+    ckan.register(spark)
+    base = saved if saved.startswith("file:") else "file://" + saved
+    return (spark.read.format("ckan_positions")
+            .option("base_url", base).option("resource_id", bounds["rid"] or "")
+            .option("limit", limit).option("max_records", int(bounds["top"] or 0) + limit)
+            .load())

@@ -23,7 +23,13 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct(c: str, lg_k: int = HLL_LG_K):
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("bigint")
+    """Estimated distinct non-NULL values of a string column.
+
+    The sketch library skips empty strings, which are valid distinct ids
+    here, so every value is prefixed before sketching (NULL stays NULL).
+    """
+    keyed = F.concat(F.lit("k:"), F.col(c))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(keyed, lg_k)).cast("bigint")
 
 
 def approx_vehicles_per_line_day(silver: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
