@@ -122,22 +122,31 @@ def silver_from_typed(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     )
 
 
+_UID = "__transitlake_row"
+
+
 def classify_status(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every typed row with its status under the ordered rules.
 
-    Rows failing a row-local rule keep that status and never reach a shuffle;
-    the valid rows are ranked per fix key, and only the first of each key is
-    ``silver``.  Of two exact copies that win, one is ``silver`` and the other
-    ``superseded``.
+    Rows failing a row-local rule keep that status and never reach a shuffle.
+    For the valid rows, each fix key's winner is found by a map-side-combined
+    aggregation over (ingest time, record id, row id), then joined back on the
+    key: only the winning row is ``silver``.  A key holding a huge share of
+    the rows (one fix landed over and over) is split across tasks by the
+    adaptive skew-join handling instead of landing in one window partition.
+    The row id comes from the scan, so exact copies stay distinguishable and
+    of two identical winning copies exactly one is ``silver``.
     """
-    pre = with_prestatus(typed, rules)
+    pre = with_prestatus(typed, rules).withColumn(_UID, F.monotonically_increasing_id())
     rejected = pre.filter(F.col(_PRE).isNotNull()).withColumn(S.STATUS, F.col(_PRE))
-    w = Window.partitionBy(*S.FIX_KEY).orderBy(*winner_order())
-    ranked = pre.filter(F.col(_PRE).isNull()).withColumn(
+    valid = pre.filter(F.col(_PRE).isNull())
+    rank = F.struct(F.col(S.INGEST_TIME), F.col(S.RECORD_ID), F.col(_UID))
+    winners = valid.groupBy(*S.FIX_KEY).agg(F.max(rank).getField(_UID).alias("__winner"))
+    ranked = valid.join(winners, list(S.FIX_KEY)).withColumn(
         S.STATUS,
-        F.when(F.row_number().over(w) == 1, F.lit(S.SILVER)).otherwise(F.lit(S.SUPERSEDED)),
-    )
-    return rejected.unionByName(ranked).drop(_PRE)
+        F.when(F.col(_UID) == F.col("__winner"), F.lit(S.SILVER)).otherwise(F.lit(S.SUPERSEDED)),
+    ).drop("__winner")
+    return rejected.unionByName(ranked).drop(_PRE, _UID)
 
 
 def status_counts_frame(spark, counts: DataFrame, status_col: str = S.STATUS,

@@ -286,7 +286,8 @@ def fix_days_of_batch(bronze: DataFrame, ingest_date, rules: Rules = DEFAULT_RUL
 
 
 def refresh_touched_days(spark: SparkSession, bronze: DataFrame, paths: TablePaths, ingest_date,
-                         rules: Rules = DEFAULT_RULES, days: list[str] | None = None) -> DataFrame:
+                         rules: Rules = DEFAULT_RULES, days: list[str] | None = None,
+                         rejects: bool = True) -> DataFrame:
     """Rebuild only the Silver days that one ingest batch touches.
 
     The touched days are the fix days of the batch's parsable rows.  Those
@@ -299,8 +300,9 @@ def refresh_touched_days(spark: SparkSession, bronze: DataFrame, paths: TablePat
         days = fix_days_of_batch(bronze, ingest_date, rules)
     typed = conform_schema(bronze, rules)
     batch = typed.filter(F.col(S.INGEST_DATE) == F.lit(ingest_date).cast("date"))
-    _write(reject_rows(batch, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE),
-           dynamic=True)
+    if rejects:
+        _write(reject_rows(batch, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE),
+               dynamic=True)
     if days:
         on_days = typed.filter(day_key(F.col(S.FIX_TIME)).isin(*days))
         _write(silver_from_typed(on_days, rules), paths.silver, "overwrite", (S.FIX_DAY,),
@@ -350,9 +352,14 @@ def rebuild_by_ingest_day(spark: SparkSession, bronze: DataFrame, paths: TablePa
         .agg(F.array_sort(F.collect_set(S.FIX_DAY)).alias("days"))
     )
     touched = {r[0]: list(r[1]) for r in plan.collect()}
+    # Rejects are row-local, so every batch's reject partitions are written in
+    # one job; each round then refreshes only its Silver days.
+    _write(reject_rows(conform_schema(bronze, rules), rules), paths.rejects, "overwrite",
+           (S.STATUS, S.INGEST_DATE), dynamic=True)
     for d in ingest_dates(bronze):
         seen = bronze.filter(F.col(S.INGEST_DATE) <= F.lit(d))
-        refresh_touched_days(spark, seen, paths, d, rules, days=touched.get(d, []))
+        refresh_touched_days(spark, seen, paths, d, rules, days=touched.get(d, []),
+                             rejects=False)
     return read_silver(spark, paths.silver)
 
 
