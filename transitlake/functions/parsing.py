@@ -20,14 +20,19 @@ def parse_fix_time(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
     The shape check rejects what the format alone would not (a ``T``
     separator, fractional seconds, day-first dates, padding); the parse then
-    rejects impossible calendar dates.  Works on timestamps too, which pass
+    rejects impossible calendar dates.  The checks avoid regular expressions
+    because Catalyst may inline this expression into several filters.  Works on timestamps too, which pass
     through unchanged.
     """
     c = _col(c)
     text = c.cast("string")
     parsed = F.try_to_timestamp(text, F.lit(fmt))
     if fmt == "yyyy-MM-dd HH:mm:ss":
-        return F.when(text.rlike(FIX_TIME_SHAPE), parsed)
+        # Same test as FIX_TIME_SHAPE without a regex: 19 characters, and only
+        # the five separators left once the digits are removed; the parse
+        # then checks their positions and the calendar.
+        shaped = (F.length(text) == 19) & (F.translate(text, "0123456789", "") == "-- ::")
+        return F.when(shaped, parsed)
     return parsed
 
 
@@ -39,7 +44,10 @@ def strict_double(c: Column | str) -> Column:
     mode.  The cast reads the text directly, so no precision is lost.
     """
     text = F.trim(_col(c).cast("string"))
-    return F.when(text.rlike(DECIMAL_SHAPE) | (text == "NaN"), text.try_cast("double"))
+    # Same test as DECIMAL_SHAPE without a regex: nothing but digits, '.' and
+    # signs, and the cast succeeds (which rejects misplaced signs and points).
+    plain = F.translate(text, "0123456789.+-", "") == ""
+    return F.when(plain | (text == "NaN"), text.try_cast("double"))
 
 
 def day_key(ts: Column | str) -> Column:

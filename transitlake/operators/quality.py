@@ -114,8 +114,19 @@ def valid_rows(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def silver_from_typed(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Silver rows: the winning valid copy of each fix key, with its fix day."""
-    kept = latest_copy(valid_rows(typed, rules))
+    """Silver rows: the winning valid copy of each fix key, with its fix day.
+
+    Valid rows rank first within their key, so the top row of a key is its
+    winning valid copy whenever it has one, and the validity test stays
+    above the window.  Filtering before the window instead would let
+    Catalyst push the test into the scan projection and evaluate every
+    parse once for the test and again for the output.
+    """
+    pre = with_prestatus(typed, rules)
+    w = Window.partitionBy(*S.FIX_KEY).orderBy(F.col(_PRE).isNull().desc(), *winner_order())
+    kept = (pre.withColumn(_RANK, F.row_number().over(w))
+            .filter((F.col(_RANK) == 1) & F.col(_PRE).isNull())
+            .drop(_RANK, _PRE))
     return kept.select(
         *[c for c in S.SILVER_COLUMNS if c != S.FIX_DAY],
         day_key(S.FIX_TIME).alias(S.FIX_DAY),
