@@ -481,3 +481,24 @@ def live_feed_scan_job(spark, folder):
             .option("base_url", base).option("resource_id", bounds["rid"] or "")
             .option("limit", limit).option("max_records", int(bounds["top"] or 0) + limit)
             .load())
+
+
+# --- single rule branches and sinks -------------------------------------------------------
+
+
+def geofence_outside_job(spark, folder):
+    """Complete rows outside the city box, computed without writing."""
+    return quality.geofence_outside(quality.require_fields(typed(spark, folder)))
+
+
+def speed_outliers_job(spark, folder):
+    """In-box complete rows above the speed limit, computed without writing."""
+    return quality.speed_outliers(quality.geofence_inside(quality.require_fields(
+        typed(spark, folder))))
+
+
+def bronze_append_job(spark, folder):
+    """Append the landed rows to a fresh Bronze and read them back."""
+    paths = layers.TablePaths(fresh_root(spark, "bronze_append"))
+    layers.land_bronze(spark, bronze(spark, folder), paths)
+    return layers.read_bronze(spark, paths.bronze)
