@@ -177,7 +177,7 @@ def line_name_variants(silver: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over ``bronze_positions``, built on Silver.
+# Check SQL (DuckDB dialect): the expected result over ``bronze_positions``, built on Silver.
 
 CELL_SQL = ("CAST(floor(latitude / 0.01::DOUBLE) AS BIGINT) AS ilat, "
             "CAST(floor(longitude / 0.01::DOUBLE) AS BIGINT) AS ilon")

@@ -240,7 +240,7 @@ def funnel_by_ingest_day(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
         S.INGEST_DATE, "status", F.col("rows").cast("bigint"))
 
 
-# Reference SQL (DuckDB dialect) over the landed table ``bronze_positions``.
+# Check SQL (DuckDB dialect): the expected result over the landed table ``bronze_positions``.
 # The fragments compose the typed rows, the valid rows and Silver as CTEs.
 
 def duck_double(col: str) -> str:

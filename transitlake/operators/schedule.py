@@ -79,7 +79,7 @@ def outcome_counts(scored: DataFrame, late_s: int = 300) -> DataFrame:
     return scored.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("trips"))
 
 
-# Reference SQL (DuckDB dialect) over ``trip_schedule`` and ``bronze_positions``.
+# Check SQL (DuckDB dialect): the expected result over ``trip_schedule`` and ``bronze_positions``.
 
 PUNCTUALITY_WITH = SILVER_WITH + """, ff AS (
   SELECT id_veiculo, id_linha, data_posicao, min(timestamp_posicao) AS first_fix

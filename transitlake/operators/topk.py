@@ -59,7 +59,7 @@ def busiest_lines_per_day(silver: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over ``bronze_positions``, built on Silver.
+# Check SQL (DuckDB dialect): the expected result over ``bronze_positions``, built on Silver.
 
 SLOWEST_ZONES_PER_DAY_SQL = CELLS_WITH + f""", cd AS (
   SELECT data_posicao, {LABEL_SQL}, sum(CAST(round(velocidade * 100) AS HUGEINT)) AS s,

@@ -172,7 +172,7 @@ def vehicle_day_report(silver: DataFrame, radius_m: float = EARTH_RADIUS_M) -> D
     )
 
 
-# Reference SQL (DuckDB dialect) over ``bronze_positions``, built on Silver.
+# Check SQL (DuckDB dialect): the expected result over ``bronze_positions``, built on Silver.
 
 _EPOCH = "(epoch_us({0}) // 1000000)"
 LEGS_WITH = SILVER_WITH + """, seq AS (

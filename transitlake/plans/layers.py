@@ -11,7 +11,7 @@ Table layout under one root (any Hadoop URI):
 ``silver/data_posicao=YYYY-MM-DD/``
     one winning row per fix key;
 ``gold/<table>/``
-    the Gold tables; the two day-keyed ones are partitioned by fix day.
+    the Gold tables, small enough at any scale to be written unpartitioned.
 
 Full builds overwrite whole tables, so a rerun after a stop leaves exactly
 what one clean run leaves.  Refreshes replace only the partitions they
@@ -387,23 +387,43 @@ _GOLD_COLUMNS = {
 _GOLD_SCHEMAS = {
     "speed_by_zone": "zone_lat double, zone_lon double, velocidade_media double, "
                      "velocidade_max double, velocidade_min double, total_registros bigint",
-    "speed_by_line_day": "id_linha string, nome_linha string, velocidade_media double, "
-                         "total_registros bigint, total_veiculos bigint, data_posicao string",
-    "vehicle_daily_stats": "id_veiculo string, velocidade_media double, total_registros bigint, "
-                           "total_linhas bigint, velocidade_max double, data_posicao string",
+    "speed_by_line_day": "id_linha string, nome_linha string, data_posicao string, "
+                         "velocidade_media double, total_registros bigint, total_veiculos bigint",
+    "vehicle_daily_stats": "id_veiculo string, data_posicao string, velocidade_media double, "
+                           "total_registros bigint, total_linhas bigint, velocidade_max double",
 }
 
 
 def read_gold(spark: SparkSession, paths: TablePaths, table: str) -> DataFrame:
-    return spark.read.schema(_GOLD_SCHEMAS[table]).parquet(paths.gold(table)).select(
-        *_GOLD_COLUMNS[table])
+    schema = spark.createDataFrame([], _GOLD_SCHEMAS[table]).schema
+    return read_table(spark, paths.gold(table), schema).select(*_GOLD_COLUMNS[table])
 
 
 def write_gold(spark: SparkSession, silver: DataFrame, paths: TablePaths, table: str,
                rules: Rules = DEFAULT_RULES) -> None:
-    """Write one Gold table from Silver, replacing its earlier content."""
-    parts = (S.FIX_DAY,) if table in DAY_KEYED_GOLD else ()
-    _write(gold_frames(silver, rules)[table], paths.gold(table), "overwrite", parts)
+    """Write one Gold table from Silver, replacing its earlier content.
+
+    Gold tables hold one row per cell, line-day or vehicle-day, so they stay
+    small for any history and are written unpartitioned, as a few files.
+    """
+    _write(gold_frames(silver, rules)[table], paths.gold(table), "overwrite")
+
+
+def replace_gold_days(spark: SparkSession, paths: TablePaths, silver_of_days: DataFrame,
+                      days: list[str], rules: Rules = DEFAULT_RULES) -> None:
+    """Replace the rows of ``days`` in the day-keyed Gold tables.
+
+    The rows of other days are kept, the touched days are recomputed from
+    their Silver rows, and the small merged table is checkpointed (the job
+    overwrites what it reads) and written back whole.
+    """
+    if not days:
+        return
+    frames = gold_frames(silver_of_days, rules)
+    for name in DAY_KEYED_GOLD:
+        kept = read_gold(spark, paths, name).filter(~F.col(S.FIX_DAY).isin(*days))
+        merged = kept.unionByName(frames[name].select(*_GOLD_COLUMNS[name])).checkpoint()
+        _write(merged, paths.gold(name), "overwrite")
 
 
 def silver_to_gold(spark: SparkSession, silver: DataFrame, paths: TablePaths,
@@ -418,8 +438,7 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, paths: TablePaths,
         obs = Observation(f"transitlake_{name}")
         frame = frame.observe(obs, F.count(F.lit(1)).alias("n"),
                               F.sum("total_registros").alias("total"))
-        parts = (S.FIX_DAY,) if name in DAY_KEYED_GOLD else ()
-        _write(frame, paths.gold(name), "overwrite", parts)
+        _write(frame, paths.gold(name), "overwrite")
         m = obs.get
         out.append((name, int(m["n"]), int(m["total"] or 0)))
     return spark.createDataFrame(out, "table_name string, row_count bigint, total_registros bigint")
@@ -434,10 +453,7 @@ def refresh_gold_touched_days(spark: SparkSession, paths: TablePaths, days: list
     merged, so it is recomputed from all of Silver.
     """
     silver = read_silver(spark, paths.silver)
-    if days:
-        frames = gold_frames(silver.filter(F.col(S.FIX_DAY).isin(*days)), rules)
-        for name in DAY_KEYED_GOLD:
-            _write(frames[name], paths.gold(name), "overwrite", (S.FIX_DAY,), dynamic=True)
+    replace_gold_days(spark, paths, silver.filter(F.col(S.FIX_DAY).isin(*days)), days, rules)
     write_gold(spark, silver, paths, "speed_by_zone", rules)
 
 
@@ -461,7 +477,7 @@ def daily_run(spark: SparkSession, pages: DataFrame, paths: TablePaths,
     return funnel_rows(spark, conform_schema(bronze, rules), rules)
 
 
-# Reference SQL (DuckDB dialect) of what the layer jobs leave behind.
+# Check SQL (DuckDB dialect): the expected result of what the layer jobs leave behind.
 
 _LATEST_DAYS = f"""touched AS (
   SELECT DISTINCT strftime({duck_fix_time('timestamp_posicao')}, '%Y-%m-%d') AS day

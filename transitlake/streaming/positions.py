@@ -12,7 +12,8 @@ resumes after its last committed micro-batch.  Each micro-batch is merged in
   never dropped however late;
 * per-batch status counts are written under the batch partition too;
 * the day-keyed Gold tables and the 15-minute cell windows are recomputed for
-  the touched days from Silver.
+  the touched days from Silver (the window table, the largest Gold table, is
+  partitioned by day and replaced per day).
 
 No watermark is used: a fix may arrive days late and must still count, so
 state lives in the Silver table rather than in the streaming state store.
@@ -95,9 +96,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
     _write(merged, paths.silver, "overwrite", (S.FIX_DAY,), dynamic=True)
     if gold:
         touched = read_silver(spark, paths.silver).filter(F.col(S.FIX_DAY).isin(*days))
-        frames = layers.gold_frames(touched, rules)
-        for name in layers.DAY_KEYED_GOLD:
-            _write(frames[name], paths.gold(name), "overwrite", (S.FIX_DAY,), dynamic=True)
+        layers.replace_gold_days(spark, paths, touched, days, rules)
         _write(zone_windows(touched, rules=rules), paths.gold(WINDOW_TABLE), "overwrite",
                (S.FIX_DAY,), dynamic=True)
 
@@ -157,7 +156,7 @@ def read_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
                       ).drop(S.FIX_DAY)
 
 
-# Reference SQL (DuckDB dialect) of the window table once every landed row streamed in.
+# Check SQL (DuckDB dialect): the expected result of the window table once every landed row streamed in.
 ZONE_SPEED_WINDOWS_SQL = marts.CELLS_WITH + f"""SELECT {marts.LABEL_SQL},
   time_bucket(INTERVAL 15 MINUTE, timestamp_posicao) AS window_start,
   time_bucket(INTERVAL 15 MINUTE, timestamp_posicao) + INTERVAL 15 MINUTE AS window_end,
