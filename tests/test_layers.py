@@ -90,10 +90,16 @@ def test_replay_by_ingest_day_equals_full_build(spark, bronze, expected):
 
 
 def test_restart_after_a_stop_equals_one_run(spark, bronze, built, expected):
+    paths, _ = built
+    with pytest.raises(layers.StopRequested):
+        layers.build_silver(spark, bronze, paths, stop_after="rejects")
+    layers.resume_silver_build(spark, bronze, paths)
+    assert multiset(read_silver(spark, paths.silver).collect()) == expected
     paths = _paths()
     with pytest.raises(layers.StopRequested):
         layers.build_silver(spark, bronze, paths, stop_after="rejects")
-    assert not os.path.exists(os.path.join(paths.root, "_silver_build.json"))
+    with open(os.path.join(paths.root, "_silver_build.json")) as fh:
+        assert '"running"' in fh.read()
     layers.resume_silver_build(spark, bronze, paths)
     assert multiset(read_silver(spark, paths.silver).collect()) == expected
     clean, _ = built
@@ -122,10 +128,13 @@ def test_compaction_keeps_every_row_in_its_partition(spark, bronze):
     assert len(swapped) == 3
     assert multiset(read_bronze(spark, paths.bronze).collect()) == before == multiset(
         bronze.collect())
-    for name in swapped:
-        files = [f for f in os.listdir(os.path.join(paths.bronze, name))
+    for d in swapped:
+        files = [f for f in os.listdir(os.path.join(paths.bronze, f"ingest_date={d}"))
                  if f.endswith(".parquet")]
         assert len(files) == 1
+    assert layers.compact_bronze(spark, paths, "2025-05-02", "2025-05-02") == [
+        dt.date(2025, 5, 2)]
+    assert multiset(read_bronze(spark, paths.bronze).collect()) == before
 
 
 def test_bronze_window_prunes_partitions(spark, bronze):

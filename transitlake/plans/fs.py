@@ -29,21 +29,6 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s, jvm = _fs(spark, src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
-
-
-def delete(spark: SparkSession, path: str) -> bool:
-    """Remove a folder that the calling job created itself in this run."""
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.delete(p, True))
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p, _ = _fs(spark, path)
     if not fs.exists(p):
@@ -52,15 +37,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically: write beside it, then rename over."""
-    fs, p, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    """Write a small marker file, replacing its earlier content."""
+    fs, p, _ = _fs(spark, path)
+    out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

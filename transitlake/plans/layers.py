@@ -175,30 +175,24 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, paths: TablePaths,
     return batch, report
 
 
-def compact_bronze(spark: SparkSession, paths: TablePaths) -> list[str]:
-    """Rewrite each ingest-date partition of Bronze into fewer files, rows unchanged.
-
-    All partitions are rewritten in one Spark job into a staging folder; the
-    rebalance before the write gives each partition files of about the
-    adaptive advisory size, splitting a large day over several tasks.  Each
-    partition is then swapped in with two renames (old folder aside, new
-    folder in), and the staging folder, made by this run, is removed.
+def compact_bronze(spark: SparkSession, paths: TablePaths, start=None, end=None) -> list:
+    """Rewrite Bronze ingest-date partitions into fewer, larger files, rows unchanged.
+
+    The partitions in ``[start, end]`` (all by default) are read with
+    partition pruning and checkpointed into the shared checkpoint folder,
+    since the job overwrites what it reads.  They are then written back with
+    dynamic partition overwrite, so Spark replaces each partition folder in
+    one commit step and no other partition is touched.  The rebalance before
+    the write gives each partition files of about the adaptive advisory size,
+    splitting a large day over several tasks.  Returns the rewritten dates.
     """
-    src = read_table(spark, paths.bronze, S.BRONZE_SCHEMA)
-    run = f"{paths.staging}/compact-{_dt.datetime.now(_dt.timezone.utc):%Y%m%d%H%M%S%f}"
-    new_root, old_root = f"{run}/new", f"{run}/old"
-    _write(src, new_root, "overwrite", (S.INGEST_DATE,))
-    swapped = []
-    for part in fs.list_dirs(spark, new_root):
-        name = part.rstrip("/").rsplit("/", 1)[-1]
-        if not name.startswith(S.INGEST_DATE + "="):
-            continue
-        live = f"{paths.bronze}/{name}"
-        fs.rename(spark, live, f"{old_root}/{name}")
-        fs.rename(spark, part, live)
-        swapped.append(name)
-    fs.delete(spark, run)
-    return swapped
+    src = read_bronze(spark, paths.bronze, start, end)
+    dates = sorted(r[0] for r in src.select(S.INGEST_DATE).distinct().collect())
+    if not dates:
+        return []
+    staged = src.checkpoint()
+    _write(staged, paths.bronze, "overwrite", (S.INGEST_DATE,), dynamic=True)
+    return dates
 
 
 # --- Silver -------------------------------------------------------------------------------
@@ -222,6 +216,8 @@ def build_silver(spark: SparkSession, bronze: DataFrame, paths: TablePaths,
     its whole table, so rerunning after a stop at any point (``stop_after``
     simulates one) leaves exactly one clean run's tables.
     """
+    marker = f"{paths.root}/_silver_build.json"
+    fs.write_text(spark, marker, json.dumps({"state": "running"}))
     typed = conform_schema(bronze, rules)
     pre = precheck_status(rules)
     obs = Observation("transitlake_statuses")
@@ -241,8 +237,8 @@ def build_silver(spark: SparkSession, bronze: DataFrame, paths: TablePaths,
     counts = dict(obs.get)
     counts[S.SILVER] = kept.get["silver"]
     counts[S.SUPERSEDED] = counts.pop("valid") - counts[S.SILVER]
-    fs.write_text(spark, f"{paths.root}/_silver_build.json", json.dumps(
-        {k: int(v) for k, v in counts.items()}))
+    fs.write_text(spark, marker, json.dumps(
+        {"state": "done", "counts": {k: int(v) for k, v in counts.items()}}))
     return BuildReport(counts)
 
 
@@ -250,12 +246,14 @@ def resume_silver_build(spark: SparkSession, bronze: DataFrame, paths: TablePath
                         rules: Rules = DEFAULT_RULES) -> BuildReport:
     """Finish a Silver build that may have stopped part-way.
 
-    A finished build leaves a marker written after its last table; without
-    it, the partial output of the stopped run is overwritten by a full build.
+    Each build marks itself running when it starts and done after its last
+    table.  Unless the marker says done, the partial output of the stopped
+    run is overwritten by a full build.
     """
-    done = fs.read_text(spark, f"{paths.root}/_silver_build.json")
-    if done is not None:
-        return BuildReport(json.loads(done))
+    text = fs.read_text(spark, f"{paths.root}/_silver_build.json")
+    state = json.loads(text) if text else {}
+    if state.get("state") == "done":
+        return BuildReport(state["counts"])
     return build_silver(spark, bronze, paths, rules)
 
 
