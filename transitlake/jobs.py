@@ -365,6 +365,10 @@ def vehicle_distance_job(spark, folder):
     return trips.vehicle_distance(silver(spark, folder))
 
 
+def line_day_distance_job(spark, folder):
+    return trips.line_day_distance(silver(spark, folder))
+
+
 def vehicle_active_hours_job(spark, folder):
     return trips.vehicle_active_hours(silver(spark, folder))
 

@@ -65,6 +65,25 @@ def active_hours(ts: Column | str) -> Column:
     return F.bit_count(F.bit_or(bit)).cast("bigint")
 
 
+def line_day_distance(silver: DataFrame, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
+    """Metres driven per line and fix day.
+
+    A leg between consecutive fixes of a vehicle-day counts for a line when
+    both fixes carry that line id, so a bus switching lines adds nothing to
+    either for the switching leg.  The lag shares the leg window, and the
+    line-day aggregation is combined map-side, so a busy line costs no more
+    than a quiet one per row.
+    """
+    w = _seq()
+    legs = with_legs(silver, radius_m).withColumn("__prev_line", F.lag(S.LINE).over(w))
+    same = legs.filter(F.col("prev_fix").isNotNull() & (F.col(S.LINE) == F.col("__prev_line")))
+    return same.groupBy(S.LINE, S.FIX_DAY).agg(
+        F.sum("leg_m").cast("bigint").alias("distance_m"),
+        F.count(F.lit(1)).alias("legs"),
+        F.countDistinct(S.VEHICLE).alias("total_veiculos"),
+    )
+
+
 def vehicle_active_hours(silver: DataFrame) -> DataFrame:
     """Clock hours with at least one fix, per vehicle-day."""
     return silver.groupBy(*VEHICLE_DAY).agg(active_hours(S.FIX_TIME).alias("horas_ativas"))
@@ -177,7 +196,7 @@ def vehicle_day_report(silver: DataFrame, radius_m: float = EARTH_RADIUS_M) -> D
 _EPOCH = "(epoch_us({0}) // 1000000)"
 LEGS_WITH = SILVER_WITH + """, seq AS (
   SELECT *, lag(timestamp_posicao) OVER w AS prev_fix, lag(latitude) OVER w AS plat,
-         lag(longitude) OVER w AS plon
+         lag(longitude) OVER w AS plon, lag(id_linha) OVER w AS pline
   FROM silver WINDOW w AS (PARTITION BY id_veiculo, data_posicao ORDER BY timestamp_posicao)),
 legs AS (
   SELECT *, CAST(round(2 * 6371008.8 * asin(least(1, sqrt(
@@ -240,3 +259,9 @@ VEHICLE_DAY_REPORT_SQL = LEGS_WITH + f"""SELECT id_veiculo, data_posicao, count(
   min(timestamp_posicao) AS first_fix, max(timestamp_posicao) AS last_fix,
   {_EPOCH.format('max(timestamp_posicao)')} - {_EPOCH.format('min(timestamp_posicao)')} AS span_s
 FROM legs GROUP BY id_veiculo, data_posicao"""
+
+LINE_DAY_DISTANCE_SQL = LEGS_WITH + """SELECT id_linha, data_posicao,
+  CAST(sum(leg_m) AS BIGINT) AS distance_m, count(*) AS legs,
+  count(DISTINCT id_veiculo) AS total_veiculos
+FROM legs WHERE prev_fix IS NOT NULL AND id_linha = pline
+GROUP BY id_linha, data_posicao"""
