@@ -33,4 +33,8 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * radius_m) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    root = F.sqrt(a)
+    # Clamp rounding overshoot above 1 with CASE, not least(): least() skips
+    # NULLs, which would turn a missing point into half the Earth's circumference.
+    clamped = F.when(root > 1.0, F.lit(1.0)).otherwise(root)
+    return F.lit(2 * radius_m) * F.asin(clamped)

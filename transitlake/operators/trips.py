@@ -199,11 +199,12 @@ LEGS_WITH = SILVER_WITH + """, seq AS (
          lag(longitude) OVER w AS plon, lag(id_linha) OVER w AS pline
   FROM silver WINDOW w AS (PARTITION BY id_veiculo, data_posicao ORDER BY timestamp_posicao)),
 legs AS (
-  SELECT *, CAST(round(2 * 6371008.8 * asin(least(1, sqrt(
-      pow(sin((radians(latitude) - radians(plat)) / 2), 2)
-      + cos(radians(plat)) * cos(radians(latitude))
-        * pow(sin((radians(longitude) - radians(plon)) / 2), 2))))) AS BIGINT) AS leg_m
-  FROM seq)
+  SELECT *, CAST(round(2 * 6371008.8 * asin(CASE WHEN r > 1 THEN 1 ELSE r END)) AS BIGINT)
+    AS leg_m
+  FROM (SELECT *, sqrt(pow(sin((radians(latitude) - radians(plat)) / 2), 2)
+          + cos(radians(plat)) * cos(radians(latitude))
+            * pow(sin((radians(longitude) - radians(plon)) / 2), 2)) AS r
+        FROM seq))
 """
 
 VEHICLE_DISTANCE_SQL = LEGS_WITH + """SELECT id_veiculo, data_posicao,
