@@ -27,3 +27,23 @@ def test_scan_reads_only_needed_columns(spark, small):
     df = trips.vehicle_active_hours(jobs.silver(spark, small))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "direcao" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_touched_day_reads_prune_silver_partitions(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from transitlake import schema as S
+    from transitlake.plans import layers
+    from transitlake.sources.tables import read_silver
+
+    from helpers import bronze_rows
+    from landed import ROWS
+
+    paths = layers.TablePaths(tempfile.mkdtemp(prefix="prune-"))
+    layers.build_silver(spark, bronze_rows(spark, ROWS), paths)
+    df = read_silver(spark, paths.silver).filter(F.col(S.FIX_DAY).isin("2025-05-02"))
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(data_posicao" in plan and "2025-05-02" in plan
+    assert {r[S.FIX_DAY] for r in df.collect()} == {"2025-05-02"}
