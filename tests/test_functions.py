@@ -44,3 +44,10 @@ def test_haversine_of_a_known_distance(spark):
     df = spark.createDataFrame([(-19.9, -43.9, -19.91, -43.9)], "a double, b double, c double, d double")
     d = df.select(haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
     assert abs(d - 1111.95) < 0.1
+
+
+def test_haversine_of_a_missing_point_is_null(spark):
+    df = spark.createDataFrame([(None, None, -19.91, -43.9)],
+                               "a double, b double, c double, d double")
+    assert df.select(haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0] \
+        is None
