@@ -36,6 +36,15 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(f"<u{size}").ravel().astype(np.int64)
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Keys by their differences, which are small where the keys ascend."""
+    return pack(np.diff(keys, prepend=0) & (1 << KEY_BITS) - 1)
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data)) & (1 << KEY_BITS) - 1
+
+
 def mix(keys: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values evenly over all 64 bits; distinct values stay distinct."""
     keys = keys.astype(np.uint64)
@@ -55,7 +64,7 @@ def ask(keys: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[tuple[int,
     at = np.searchsorted(keys, np.array(edges, np.int64))
     for part in np.flatnonzero(np.diff(at)):
         some = slice(at[part], at[part + 1])
-        yield int(part), pack(np.diff(keys[some], prepend=0)), pack(counts[some])
+        yield int(part), pack_keys(keys[some]), pack(counts[some])
 
 
 def totals(asked: DataFrame) -> DataFrame:
@@ -64,7 +73,7 @@ def totals(asked: DataFrame) -> DataFrame:
     A row with a null block tells, for each part, how many of its even keys have a total.
     """
     def count(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unpack(k)) for k in table["keys"].to_pylist()]
+        keys = [unpack_keys(k) for k in table["keys"].to_pylist()]
         whole, at = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([unpack(c) for c in table["counts"].to_pylist()])
         total = np.bincount(at, counts, minlength=len(whole)).astype(np.int64)

@@ -30,8 +30,9 @@ _STEPS, _LEVELS = 4, 160
 _ROUNDS = 60
 _END = 1
 
-_BLOCK = ("block long, part int, keys binary, counts binary, doc_ids array<long>, "
+_BLOCK = ("block long, words binary, tokens binary, doc_ids array<long>, "
           "held_out array<boolean>, sizes array<long>")
+_ASKED = "block long, part int, keys binary, counts binary"
 
 
 def _pair_keys(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -61,53 +62,72 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys, sizes
 
 
-def _blocks(parts: int):
-    """Each block's tokens (part -1), and its keys with their counts in training texts."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of each block of texts, as places among its words.
+
+    Frequent words come first, so that most places are small and pack well.
+    """
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        at = 0
+        for texts in T.slices(T.texts_of(batch["text"]), BLOCK_BYTES):
+            words, sizes = _tokens(texts)
+            distinct, index, counts = np.unique(words, return_inverse=True, return_counts=True)
+            order = np.lexsort((distinct, -counts))
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([block], pa.int64()), pa.array([K.pack_keys(distinct[order])], pa.binary()),
+                pa.array([K.pack(place[index])], pa.binary()),
+                pa.array([batch["doc_id"].slice(at, len(texts)).to_pylist()], pa.list_(pa.int64())),
+                pa.array([batch["held_out"].slice(at, len(texts)).to_pylist()], pa.list_(pa.bool_())),
+                pa.array([sizes.tolist()], pa.list_(pa.int64()))],
+                ["block", "words", "tokens", "doc_ids", "held_out", "sizes"])
+            at += len(texts)
+            block += 1
+
+
+class _Block:
+    """A block's tokens, and its distinct keys of words and pairs."""
+
+    def __init__(self, row: dict) -> None:
+        self.doc_ids, self.sizes = row["doc_ids"], np.array(row["sizes"], np.int64)
+        self.held_out = np.array(row["held_out"], bool)
+        self.words = K.unpack_keys(row["words"])[K.unpack(row["tokens"])]
+        pairs = _pair_keys(self.words, self.sizes)
+        self.keys, self.where = np.unique(np.concatenate([self.words, pairs]), return_inverse=True)
+
+
+def _ask(parts: int):
+    """Each block's keys, with their counts in its training texts."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            at = 0
-            for texts in T.slices(T.texts_of(batch["text"]), BLOCK_BYTES):
-                ids = batch["doc_id"].slice(at, len(texts)).to_pylist()
-                held_out = batch["held_out"].slice(at, len(texts)).to_pylist()
-                at += len(texts)
-                words, sizes = _tokens(texts)
-                distinct, index = np.unique(words, return_inverse=True)
-                keys, where = np.unique(np.concatenate([words, _pair_keys(words, sizes)]),
-                                        return_inverse=True)
-                train = np.tile(np.repeat(~np.array(held_out, bool), sizes), 2)
-                counts = np.bincount(where, train, minlength=len(keys)).astype(np.int64)
-                rows = [(-1, K.pack(np.diff(distinct, prepend=0)), K.pack(index))]
-                rows += K.ask(keys, counts, parts)
-                n = len(rows) - 1
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                block = _Block(row)
+                train = np.tile(np.repeat(~block.held_out, block.sizes), 2)
+                counts = np.bincount(block.where, train, minlength=len(block.keys)).astype(np.int64)
+                asked = list(K.ask(block.keys, counts, parts))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([block] * len(rows), pa.int64()), pa.array([r[0] for r in rows], pa.int32()),
-                    pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary()),
-                    pa.array([ids, *[None] * n], pa.list_(pa.int64())),
-                    pa.array([held_out, *[None] * n], pa.list_(pa.bool_())),
-                    pa.array([sizes.tolist(), *[None] * n], pa.list_(pa.int64()))],
-                    ["block", "part", "keys", "counts", "doc_ids", "held_out", "sizes"])
-                block += 1
+                    pa.array([row["block"]] * len(asked), pa.int64()),
+                    pa.array([a[0] for a in asked], pa.int32()), pa.array([a[1] for a in asked], pa.binary()),
+                    pa.array([a[2] for a in asked], pa.binary())], ["block", "part", "keys", "counts"])
 
     return of
 
 
-class _Counted:
-    """A block's tokens with the corpus counts behind their estimates."""
+class _Counted(_Block):
+    """A block with the corpus counts behind the estimates of its tokens."""
 
     def __init__(self, table: pa.Table) -> None:
-        about = table.filter(pc.equal(table["part"], -1)).to_pylist()[0]
-        self.doc_ids, self.sizes = about["doc_ids"], np.array(about["sizes"], np.int64)
-        self.held_out = np.array(about["held_out"], bool)
-        words = np.cumsum(K.unpack(about["keys"]))[K.unpack(about["counts"])]
-        pairs = _pair_keys(words, self.sizes)
-        keys, where = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-        total = K.answer(table.filter(pc.greater_equal(table["part"], 0)))
-        if len(total) != len(keys):
+        super().__init__(table.filter(pc.is_valid(table["words"])).to_pylist()[0])
+        total = K.answer(table.filter(pc.is_valid(table["totals"])))
+        if len(total) != len(self.keys):
             raise ValueError("a block's counts don't fit its keys")
-        self.word, self.pair = total[where[:len(words)]], total[where[len(words):]]
+        n = len(self.words)
+        self.word, self.pair = total[self.where[:n]], total[self.where[n:]]
         self.before = np.roll(self.word, 1)
-        end = np.searchsorted(keys, _word_key(_END))
+        end = np.searchsorted(self.keys, _word_key(_END))
         self.before[np.cumsum(self.sizes) - self.sizes] = total[end]
 
 
@@ -150,14 +170,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     shared_dir(docs.sparkSession)
     size = docs.agg(F.sum(T.byte_count(docs["text"]))).first()[0] or 0
     rows = docs.select("doc_id", "text", held_out.alias("held_out"))
-    blocks = rows.mapInArrow(_blocks(K.parts_for(size)), _BLOCK).checkpoint()
-    totals = K.totals(blocks.where("part >= 0")).checkpoint()
-    n_train = blocks.where("part = -1").select(F.explode(F.arrays_zip("held_out", "sizes")).alias("d")).agg(
-        F.sum(F.when(~F.col("d.held_out"), F.col("d.sizes")))).first()[0] or 0
-    n_words = sum(int(K.unpack(r[0])[0]) for r in totals.where("block IS NULL").select("totals").collect())
+    blocks = rows.mapInArrow(_blocks, _BLOCK).checkpoint()
+    totals = K.totals(blocks.mapInArrow(_ask(K.parts_for(size)), _ASKED)).checkpoint()
+    each = blocks.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("text"))
+    n_train = each.where("NOT text.held_out").agg(F.sum("text.sizes")).first()[0] or 0
+    n_words = sum(int(K.unpack(r[0])[0]) for r in
+                  totals.where("block IS NULL").select("totals").collect())
     even = 1 / (n_words + 1)
-    counted = (blocks.where("part = -1").withColumn("totals", F.lit(None).cast("binary"))
-               .unionByName(totals.where("block IS NOT NULL"), allowMissingColumns=True).groupBy("block"))
+    counted = blocks.unionByName(totals.where("block IS NOT NULL"),
+                                 allowMissingColumns=True).groupBy("block")
 
     def deleted(table: pa.Table) -> pa.Table:
         block = _Counted(table)
