@@ -20,6 +20,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from transitlake.llm import keycounts as K
 from transitlake.llm import text as T
@@ -29,10 +30,17 @@ LENGTH = 400
 BLOCK_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 
-_ROW = ("block long, part int, keys binary, counts binary, doc_ids array<long>, sizes array<long>, "
-        "settled binary, asked binary")
-_RESULT = ("doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, "
-           "kept_sha256 string")
+#: Compression of the texts, which travel twice.
+_ZSTD_LEVEL = 6
+
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", _SPANS),
+                     ("kept_sha256", pa.string())])
+#: A row holds a block's texts, or keys that it asks for, or results that are final.
+_ROW = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
+                  ("sizes", pa.list_(pa.int64())), ("settled", pa.binary()), ("asked", pa.binary()),
+                  ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()),
+                  ("done", pa.list_(pa.struct(list(_RESULT))))])
 
 
 @lru_cache(maxsize=1)
@@ -119,75 +127,77 @@ class _Runs:
         return first + np.arange(lengths.sum())
 
 
-def _results(ids: list, texts: np.ndarray, sizes: np.ndarray, repeated: np.ndarray,
-             length: int) -> pa.Table:
+def _results(ids: list, data: np.ndarray, sizes: np.ndarray, repeated: np.ndarray,
+             length: int) -> list[dict]:
     """What is left of each text when the windows at ``repeated`` are taken out."""
-    edge = np.zeros(len(texts) + 1, np.int64)
+    edge = np.zeros(len(data) + 1, np.int64)
     np.add.at(edge, repeated, 1)
     np.add.at(edge, repeated + length, -1)
     gone = np.cumsum(edge[:-1]) > 0
     rows, at = [], 0
     for doc_id, size in zip(ids, sizes.tolist(), strict=True):
-        own, text = gone[at:at + size], texts[at:at + size]
+        own, text = gone[at:at + size], data[at:at + size]
         change = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
-        rows.append({"doc_id": doc_id, "n_bytes": size,
-                     "spans": [{"start": a, "end": b} for a, b in zip(change[::2], change[1::2], strict=True)],
-                     "kept_sha256": hashlib.sha256(text[~own] if change else text).hexdigest()})
+        spans = [{"start": a, "end": b} for a, b in zip(change[::2], change[1::2], strict=True)]
+        rows.append({"doc_id": doc_id, "n_bytes": size, "spans": spans,
+                     "kept_sha256": hashlib.sha256(text[~own] if spans else text).hexdigest()})
         at += size
-    kind = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
-                      ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                      ("kept_sha256", pa.string())])
-    return pa.Table.from_pylist(rows, kind)
+    return rows
+
+
+def _block_row(block: int, data: np.ndarray, ids: list, sizes: np.ndarray, **more: object) -> dict:
+    texts = zstandard.compress(np.ascontiguousarray(data), _ZSTD_LEVEL)
+    return {"block": block, "texts": texts, "doc_ids": ids, "sizes": sizes.tolist()} | more
 
 
-def _row(block: int, part: int, keys: bytes, counts: bytes | None = None, **more: object) -> dict:
-    return {"block": block, "part": part, "keys": keys, "counts": counts} | more
+def _asked(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> list[dict]:
+    return [{"block": block, "part": part, "keys": some, "counts": n}
+            for part, some, n in K.ask(keys, counts, parts)]
 
 
-_SCHEMA = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("keys", pa.binary()),
-                     ("counts", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
-                     ("sizes", pa.list_(pa.int64())), ("settled", pa.binary()), ("asked", pa.binary())])
+def _data(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(zstandard.decompress(row["texts"]), np.uint8), np.array(row["sizes"], np.int64)
 
 
-def _compress(data: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(data), 1)
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in blocks, end to end."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        at = 0
+        for texts in T.slices(T.texts_of(batch["text"]), BLOCK_BYTES):
+            data, offsets = T.byte_view(texts)
+            ids = batch["doc_id"].slice(at, len(texts)).to_pylist()
+            yield pa.RecordBatch.from_pylist([_block_row(block, data, ids, np.diff(offsets))], _ROW)
+            at += len(texts)
+            block += 1
 
 
-def _blocks(parts: int, length: int):
-    """Each block's texts (part -1), and the keys of its anchors and runs."""
+def _ask_anchors(parts: int, length: int):
+    """The keys of each block's anchors and runs."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            at = 0
-            for texts in T.slices(T.texts_of(batch["text"]), BLOCK_BYTES):
-                data, offsets = T.byte_view(texts)
-                sizes = np.diff(offsets)
-                keys, _, counts = _Runs(data, sizes, length).keys()
-                ids = batch["doc_id"].slice(at, len(texts)).to_pylist()
-                at += len(texts)
-                rows = [_row(block, -1, _compress(data), doc_ids=ids, sizes=sizes.tolist())]
-                rows += [_row(block, *asked) for asked in K.ask(keys, counts, parts)]
-                yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
-                block += 1
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                keys, _, counts = _Runs(*_data(row), length).keys()
+                yield pa.RecordBatch.from_pylist(_asked(row["block"], keys, counts, parts), _ROW)
 
     return of
 
 
-def _texts_of(table: pa.Table) -> tuple[dict, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's own row, its bytes and sizes, and the totals for its keys."""
-    about = table.filter(pc.equal(table["part"], -1)).to_pylist()[0]
-    data = np.frombuffer(zstandard.decompress(about["keys"]), np.uint8)
-    total = K.answer(table.filter(pc.greater_equal(table["part"], 0)))
-    return about, data, np.array(about["sizes"], np.int64), total
+def _split(table: pa.Table) -> tuple[dict, np.ndarray]:
+    """A block's own row, and the totals for its keys."""
+    own = table.filter(pc.is_valid(table["texts"])).to_pylist()[0]
+    return own, K.answer(table.filter(pc.is_valid(table["totals"])))
 
 
 def _settle(parts: int, length: int):
     """Settle the runs that are equal at their anchor, and ask for the other windows.
 
-    Texts are handed on with the windows already known to repeat.
+    Texts without other windows are done; only the rest go on.
     """
     def of(table: pa.Table) -> pa.Table:
-        about, data, sizes, total = _texts_of(table)
+        row, total = _split(table)
+        data, sizes = _data(row)
         runs = _Runs(data, sizes, length)
         keys, where, _ = runs.keys()
         if len(total) != len(keys):
@@ -196,24 +206,37 @@ def _settle(parts: int, length: int):
         settled = runs.windows((anchor > 1) & (anchor == whole))
         asked = runs.windows(anchor != whole)
         keys, counts = np.unique(_keys(runs.hashes.of(asked, length)), return_counts=True)
-        rows = [_row(about["block"], -1, about["keys"], doc_ids=about["doc_ids"], sizes=about["sizes"],
-                     settled=K.pack(np.diff(settled, prepend=0)), asked=K.pack(np.diff(asked, prepend=0)))]
-        rows += [_row(about["block"], *some) for some in K.ask(keys, counts, parts)]
-        return pa.Table.from_pylist(rows, _SCHEMA)
+        rows = _asked(row["block"], keys, counts, parts)
+
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        goes_on = np.bincount(text[asked], minlength=len(sizes)) > 0
+        ids = np.array([*row["doc_ids"], None], object)[:-1]
+        for stays in (True, False):
+            chosen = goes_on != stays
+            kept = np.repeat(chosen, sizes)
+            moved = np.cumsum(kept) - 1
+            repeated = moved[settled[kept[settled]]]
+            part = data[kept], ids[chosen].tolist(), sizes[chosen]
+            if stays:
+                rows.append({"done": _results(part[1], part[0], part[2], repeated, length)})
+            elif len(asked):
+                rows.append(_block_row(row["block"], *part, settled=K.pack_keys(repeated),
+                                       asked=K.pack_keys(moved[asked])))
+        return pa.Table.from_pylist(rows, _ROW)
 
     return of
 
 
 def _remove(length: int):
     def of(table: pa.Table) -> pa.Table:
-        about, data, sizes, total = _texts_of(table)
-        settled, asked = (np.cumsum(K.unpack(about[k])) for k in ("settled", "asked"))
-        if len(asked):
-            keys, where = np.unique(_keys(_Hashes(data).of(asked, length)), return_inverse=True)
-            if len(total) != len(keys):
-                raise ValueError("a block's counts don't fit its keys")
-            settled = np.concatenate([settled, asked[total[where] > 1]])
-        return _results(about["doc_ids"], data, sizes, settled, length)
+        row, total = _split(table)
+        data, sizes = _data(row)
+        settled, asked = K.unpack_keys(row["settled"]), K.unpack_keys(row["asked"])
+        keys, where = np.unique(_keys(_Hashes(data).of(asked, length)), return_inverse=True)
+        if len(total) != len(keys):
+            raise ValueError("a block's counts don't fit its keys")
+        repeated = np.concatenate([settled, asked[total[where] > 1]])
+        return pa.Table.from_pylist(_results(row["doc_ids"], data, sizes, repeated, length), _RESULT)
 
     return of
 
@@ -229,15 +252,20 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared_dir(docs.sparkSession)
     size = docs.agg(F.sum(T.byte_count(docs["text"]))).first()[0] or 0
     parts = K.parts_for(size)
-
-    def with_totals(blocks: DataFrame) -> DataFrame:
-        totals = K.totals(blocks.where("part >= 0")).where("block IS NOT NULL")
-        own = blocks.where("part = -1").withColumn("totals", F.lit(None).cast("binary"))
-        return own.unionByName(totals, allowMissingColumns=True).groupBy("block")
-
-    blocks = docs.select("doc_id", "text").mapInArrow(_blocks(parts, length), _ROW).checkpoint()
-    asked = with_totals(blocks).applyInArrow(_settle(parts, length), _ROW).checkpoint()
-    return with_totals(asked).applyInArrow(_remove(length), _RESULT)
+    row, result = from_arrow_schema(_ROW), from_arrow_schema(_RESULT)
+
+    def with_totals(blocks: DataFrame, asked: DataFrame) -> DataFrame:
+        totals = K.totals(asked).where("block IS NOT NULL")
+        return blocks.unionByName(totals, allowMissingColumns=True).groupBy("block")
+
+    blocks = docs.select("doc_id", "text").mapInArrow(_blocks, row).checkpoint()
+    anchors = blocks.mapInArrow(_ask_anchors(parts, length), row)
+    settled = with_totals(blocks.select("block", "texts", "doc_ids", "sizes"), anchors).applyInArrow(
+        _settle(parts, length), row).checkpoint()
+    going = settled.where("texts IS NOT NULL").select(
+        "block", "texts", "doc_ids", "sizes", "settled", "asked")
+    rest = with_totals(going, settled.where("part IS NOT NULL")).applyInArrow(_remove(length), result)
+    return settled.where("done IS NOT NULL").select(F.inline("done")).unionByName(rest)
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
