@@ -51,3 +51,18 @@ def test_haversine_of_a_missing_point_is_null(spark):
                                "a double, b double, c double, d double")
     assert df.select(haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0] \
         is None
+
+
+def test_share_rounds_once(spark):
+    from transitlake.functions.measures import share
+    df = spark.createDataFrame([(62, 329), (1, 8), (1, 20000), (0, 5)], "part long, whole long")
+    got = [r[0] for r in df.select(share(df["part"], df["whole"])).collect()]
+    assert got == [0.1884, 0.125, 0.0001, 0.0]
+
+
+def test_mean_accepts_very_large_values(spark):
+    from transitlake.functions.measures import exact_mean
+    df = spark.createDataFrame([(1, 10.0), (1, 10.15), (2, -1e20), (2, 0.0), (3, -1e40), (3, None)],
+                               "g int, x double")
+    got = dict(df.groupBy("g").agg(exact_mean("x")).collect())
+    assert got == {1: 10.08, 2: -5e19, 3: -1e40}
