@@ -329,35 +329,30 @@ def upsert_batch(spark: SparkSession, batch_bronze: DataFrame, paths: TablePaths
     return read_silver(spark, paths.silver)
 
 
-def ingest_dates(bronze: DataFrame) -> list:
-    """Distinct ingest dates in increasing order (one per calendar day landed)."""
-    return [r[0] for r in bronze.select(S.INGEST_DATE).distinct().orderBy(S.INGEST_DATE).collect()]
-
-
 def rebuild_by_ingest_day(spark: SparkSession, bronze: DataFrame, paths: TablePaths,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Replay landed history one ingest date at a time through the refresh.
+    """Replay landed history one ingest date at a time.
 
-    Round ``d`` sees only rows landed up to ``d``; the end state equals a full
-    build because each refresh recomputes whole days from all rows seen.  The
-    touched days of every round come from one aggregation up front.
+    Round ``d`` rebuilds the Silver days that the rows landed on ``d`` touch, from
+    all rows landed up to ``d``; the end state equals a full build. Valid rows are
+    typed once, into a table by fix day, so a round reads only its own days.
     """
-    t = parse_fix_time(S.FIX_TIME, rules.time_format)
-    plan = (
-        bronze.select(S.INGEST_DATE, day_key(t).alias(S.FIX_DAY))
-        .filter(F.col(S.FIX_DAY).isNotNull())
-        .groupBy(S.INGEST_DATE)
-        .agg(F.array_sort(F.collect_set(S.FIX_DAY)).alias("days"))
-    )
-    touched = {r[0]: list(r[1]) for r in plan.collect()}
-    # Rejects are row-local, so every batch's reject partitions are written in
-    # one job; each round then refreshes only its Silver days.
-    _write(reject_rows(conform_schema(bronze, rules), rules), paths.rejects, "overwrite",
-           (S.STATUS, S.INGEST_DATE), dynamic=True)
-    for d in ingest_dates(bronze):
-        seen = bronze.filter(F.col(S.INGEST_DATE) <= F.lit(d))
-        refresh_touched_days(spark, seen, paths, d, rules, days=touched.get(d, []),
-                             rejects=False)
+    typed = conform_schema(bronze, rules)
+    _write(reject_rows(typed, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE),
+           dynamic=True)
+    history = f"{paths.root}/_valid_by_day"
+    day = day_key(F.col(S.FIX_TIME))
+    valid_rows(typed, rules).select(
+        *[c for c in S.SILVER_COLUMNS if c != S.FIX_DAY], day.alias(S.FIX_DAY),
+        F.col(S.INGEST_DATE).alias("landed_on"), day.alias("of_day"),
+    ).write.partitionBy("of_day").parquet(history)
+    valid = spark.read.parquet(history)
+    rounds = (valid.groupBy("landed_on").agg(F.collect_set(S.FIX_DAY).alias("days"))
+              .orderBy("landed_on").collect())
+    for landed_on, days in rounds:
+        seen = valid.where(F.col("of_day").isin(days) & (F.col("landed_on") <= F.lit(landed_on)))
+        _write(latest_copy(seen).select(*S.SILVER_COLUMNS), paths.silver, "overwrite", (S.FIX_DAY,),
+               dynamic=True)
     return read_silver(spark, paths.silver)
 
 
