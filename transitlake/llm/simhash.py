@@ -191,8 +191,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
     """Each row's fingerprint and the smallest ``doc_id`` of its group.
 
-    Returns ``doc_id, text_hash, print, component_id``, one row per input row. Equal
-    fingerprints form one group before any comparison, so copies cost nothing more.
+    Returns ``doc_id, text_hash, print, group, component_id``, one row per input row;
+    ``group`` tells groups apart even where ids repeat. Equal fingerprints form one group before any comparison, so copies cost nothing more.
     Null ids count only where a group has no other; then its ``component_id`` is null.
     """
     shared_dir(docs.sparkSession)
@@ -202,10 +202,13 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     roots = components(near_links(rows.select("print").distinct(), max_bits))
     linked = first.join(roots, first["print"] == roots["node"]).select("print", "first", "root")
     lowest = linked.groupBy("root").agg(F.min("first").alias("lowest"))
-    linked = linked.join(lowest, "root").select("print", "lowest")
+    linked = linked.join(lowest, "root").select("print", "root", "lowest")
     group = (first.join(linked, "print", "left")
-             .select("print", F.coalesce("lowest", "first").alias("component_id")))
-    return rows.join(group, "print", "left").select("doc_id", "text_hash", "print", "component_id")
+             .select("print", F.coalesce("root", "print").alias("group"),
+                     F.when(F.col("root").isNull(), F.col("first")).otherwise(
+                         F.col("lowest")).alias("component_id")))
+    return rows.join(group, "print", "left").select(
+        "doc_id", "text_hash", "print", "group", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS,
@@ -217,7 +220,7 @@ def keep_one_per_group(docs: DataFrame, size: int = SHINGLE_WORDS,
     """
     groups = near_duplicates(docs, size, max_bits)
     chosen = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("print")))
+              .groupBy("group", "component_id")
               .agg(F.min("text_hash").alias("text_hash"))
               .select(F.col("component_id").alias("_id"), F.col("text_hash").alias("_hash")))
     keyed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"),

@@ -146,8 +146,10 @@ class MergeTable:
         return pa.array(np.bincount(words.doc, per_word, minlength=len(texts)).astype(np.int64))
 
 
-#: One table per Python worker and file.
-merge_table = lru_cache(maxsize=2)(MergeTable)
+@lru_cache(maxsize=2)
+def merge_table(path: str) -> MergeTable:
+    """One table per Python worker and file."""
+    return MergeTable(path)
 
 
 def token_count(text: Column, vocabulary: str) -> Column:
