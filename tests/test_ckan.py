@@ -1,35 +1,51 @@
-"""The paged API source: offset ranges, saved responses and the HTTP branch."""
+"""The paged API source: reading on to the end of the feed, failed answers, the HTTP branch."""
 
 import io
 import json
-import os
-import tempfile
+import urllib.error
 import urllib.request
 
-from transitlake.sources import ckan, feed
-
-
-def test_partitions_cover_every_offset_once():
-    r = ckan.CkanReader({"base_url": "file:///x", "limit": "100", "max_records": "1050",
-                         "max_partitions": "4"})
-    offsets = [o for p in r.partitions() for o in p.offsets]
-    assert offsets == list(range(0, 1100, 100)) and len(r.partitions()) == 4
-
-
-def test_reads_saved_pages(spark):
-    root = tempfile.mkdtemp(prefix="saved-")
-    # Made-up responses: a full page, a short last page and an empty one.
-    for off, n in ((0, 2), (2, 1), (4, 0)):
-        os.makedirs(f"{root}/request_offset={off}")
-        recs = [{"_id": off + i, "id_veiculo": "V1", "velocidade": 5} for i in range(n)]
-        with open(f"{root}/request_offset={off}/part-0.txt", "w") as fh:
-            fh.write(json.dumps({"success": True, "result": {"records": recs}}) + "\n")
-    ckan.register(spark)
-    pages = (spark.read.format("ckan_positions").option("base_url", "file://" + root)
-             .option("limit", 2).option("max_records", 8).load())
-    got = {r["request_offset"]: r["http_status"] for r in pages.collect()}
-    assert got == {0: 200, 2: 200, 4: 200, 6: 404}
-    assert feed.page_records(pages).count() == 3
+import pytest
+
+from transitlake.sources import ckan
+
+
+def _scan(monkeypatch, answers, **options):
+    """All rows of a scan of a made-up feed; ``answers`` gives status and records by offset."""
+    def fetch(base_url, resource_id, limit, offset, timeout):
+        status, n = answers(offset)
+        return status, json.dumps({"success": True, "result": {"records": [{}] * n}})
+
+    monkeypatch.setattr(ckan, "fetch_http", fetch)
+    reader = ckan.CkanReader({"base_url": "https://feed.example.invalid", "limit": "10"} | options)
+    return [row for part in reader.partitions() for row in reader.read(part)]
+
+
+@pytest.mark.parametrize("partitions", ["1", "4", "40"])
+def test_reads_to_the_end_of_a_feed_of_unknown_length(monkeypatch, partitions):
+    rows = _scan(monkeypatch, lambda at: (200, max(0, min(10, 125 - at))), partitions=partitions)
+    filled = [r[2] for r in rows if json.loads(r[6])["result"]["records"]]
+    assert sorted(filled) == list(range(0, 130, 10))
+
+
+def test_failed_answers_keep_their_status_and_do_not_end_the_scan(monkeypatch):
+    rows = _scan(monkeypatch, lambda at: (503, 0) if at == 20 else (200, 10 if at < 50 else 0),
+                 partitions="1")
+    assert [(r[2], r[5]) for r in rows] == [(0, 200), (10, 200), (20, 503), (30, 200), (40, 200),
+                                            (50, 200)]
+
+
+def test_an_outage_ends_with_its_failures_on_record(monkeypatch):
+    rows = _scan(monkeypatch, lambda at: (503, 0), partitions="2", max_failures="3")
+    assert len(rows) == 6 and {r[5] for r in rows} == {503}
+
+
+def test_no_answer_is_a_row(monkeypatch):
+    def refuse(url, timeout):
+        raise urllib.error.URLError("refused")
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    assert ckan.fetch_http("https://feed.example.invalid", "res", 10, 0, 1)[0] == ckan.NO_ANSWER
 
 
 def test_http_branch(monkeypatch):

@@ -465,26 +465,20 @@ def stream_pages_to_bronze_job(spark, folder):
 
 
 def live_feed_scan_job(spark, folder):
-    """Scan the feed through the ``ckan_positions`` source, served from saved responses.
+    """Every saved response of the feed as a raw page, one partition per offset range.
 
-    The fetched bodies are first saved by Spark as one folder per request
-    offset, the layout the source reads for a ``file:`` base URL.
+    A live feed is read with ``spark.read.format("ckan_positions")``; its rows look the same.
     """
-    from transitlake.sources import ckan
-
-    saved = fresh_root(spark, "feed_responses")
-    p = pages(spark, folder)
-    p.filter(F.col("http_status") == 200).select("request_offset", "body").write.partitionBy(
-        "request_offset").text(saved)
-    bounds = p.agg(F.max("request_offset").alias("top"), F.max("request_limit").alias("lim"),
-                   F.min("resource_id").alias("rid")).first()
-    limit = int(bounds["lim"] or 1000)
-    ckan.register(spark)
-    base = saved if saved.startswith("file:") else "file://" + saved
-    return (spark.read.format("ckan_positions")
-            .option("base_url", base).option("resource_id", bounds["rid"] or "")
-            .option("limit", limit).option("max_records", int(bounds["top"] or 0) + limit)
-            .load())
+    return pages(spark, folder).repartitionByRange("request_offset")
+
+
+def ingest_whole_feed_job(spark, folder):
+    """Land all saved responses beside the landed history; tell what became of each request."""
+    paths = layers.TablePaths(fresh_root(spark, "whole_feed"))
+    layers.land_bronze(spark, bronze(spark, folder), paths)
+    fetched = pages(spark, folder)
+    layers.ingest_pages(spark, fetched, paths, feed_batch_time(spark, folder))
+    return feed.fetch_report(fetched)
 
 
 # --- single rule branches and sinks -------------------------------------------------------

@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,6 +55,8 @@ from transitlake.sources import feed
 from transitlake.sources.feed import LANDED_PAGES_CTE
 from transitlake.sources.tables import read_bronze, read_silver, read_table
 
+log = logging.getLogger(__name__)
+
 GOLD_TABLES = ("speed_by_zone", "speed_by_line_day", "vehicle_daily_stats")
 DAY_KEYED_GOLD = ("speed_by_line_day", "vehicle_daily_stats")
 REJECT_STATUSES = (S.OFF_GRID, S.SPEED_OUTLIER)
@@ -86,8 +90,8 @@ class TablePaths:
         return f"{self.root}/gold/{table}"
 
     @property
-    def staging(self) -> str:
-        return f"{self.root}/_staging"
+    def fetched(self) -> str:
+        return f"{self.root}/fetched_pages"
 
 
 class StopRequested(RuntimeError):
@@ -144,6 +148,19 @@ class IngestReport:
     pages: int
     unusable_pages: int
     records: int
+    #: Requests without any usable answer: their records are missing from the batch.
+    missing_requests: int
+
+    @property
+    def failed(self) -> bool:
+        return self.missing_requests > 0
+
+
+def store_pages(spark: SparkSession, pages: DataFrame, paths: TablePaths) -> DataFrame:
+    """Write fetched pages down and read them back, so that a live feed is asked only once."""
+    folder = f"{paths.fetched}/{uuid.uuid4().hex}"
+    pages.write.parquet(folder)
+    return spark.read.schema(pages.schema).parquet(folder)
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, paths: TablePaths,
@@ -151,26 +168,29 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, paths: TablePaths,
                  ) -> tuple[DataFrame, IngestReport]:
     """Land the records of fetched pages as one Bronze batch stamped ``batch_time``.
 
-    Unusable pages are counted and reported; an empty batch writes nothing.
-    Ids continue above the landed history: the only driver-side values are
-    three scalar aggregates (next id, smallest page id, largest page).
+    The pages are stored first. An empty batch writes nothing. Requests that got no usable
+    answer make the report ``failed``. Ids continue above the landed history: the only
+    driver-side values are scalar aggregates.
     """
     history = history if history is not None else read_bronze(spark, paths.bronze)
-    records = feed.page_records(pages, keep_extra=False)
-    audit = feed.page_audit(pages).agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(~F.col("usable")).alias("unusable"),
-        F.coalesce(F.sum("record_count"), F.lit(0)).alias("records"),
-        F.min(F.when(F.col("usable"), F.col("page_id"))).alias("min_page"),
-        F.max("record_count").alias("max_records"),
-    ).first()
-    report = IngestReport(batch_time, int(audit["pages"]), int(audit["unusable"]),
-                          int(audit["records"]))
-    first = next_record_id(history)
-    stride = int(audit["max_records"] or 0) + 1
-    min_page = int(audit["min_page"] or 0)
-    batch = feed.records_to_bronze(records, batch_time, first - min_page * stride, stride)
-    if report.records > 0:
+    pages = store_pages(spark, pages, paths)
+    counted = pages.withColumn("n", feed.usable_records(pages))
+    requests = counted.groupBy("resource_id", "request_offset").agg(
+        F.count(F.lit(1)).alias("pages"), F.count("n").alias("usable"), F.sum("n").alias("records"),
+        F.max("n").alias("most"), F.min(F.when(F.col("n").isNotNull(), F.col("page_id"))).alias("first"))
+    total = requests.agg(
+        F.sum("pages").alias("pages"), F.sum("usable").alias("usable"),
+        F.sum("records").alias("records"), F.max("most").alias("most"),
+        F.min("first").alias("first"), F.count_if(F.col("usable") == 0).alias("missing")).first()
+    n_pages, records = total["pages"] or 0, total["records"] or 0
+    report = IngestReport(batch_time, n_pages, n_pages - (total["usable"] or 0), records,
+                          total["missing"])
+    if report.failed:
+        log.warning("%d feed requests got no usable answer", report.missing_requests)
+    first, stride = next_record_id(history), (total["most"] or 0) + 1
+    batch = feed.records_to_bronze(feed.page_records(pages, keep_extra=False), batch_time,
+                                   first - (total["first"] or 0) * stride, stride)
+    if records:
         land_bronze(spark, batch, paths)
     return batch, report
 

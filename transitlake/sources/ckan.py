@@ -1,37 +1,37 @@
 """Distributed scan of the paged position API (CKAN ``datastore_search``).
 
-``spark.read.format("ckan_positions")`` splits the requested records into
-offset ranges, one input partition each, so executors fetch pages in
-parallel; each page becomes one raw row shaped like the ``feed_pages``
-table, and :mod:`transitlake.sources.feed` decodes it inside Spark.
+``spark.read.format("ckan_positions")`` reads the feed from offset 0 to its end.
+The feed publishes no stable total, so nobody has to know its length: each of
+the input partitions takes every n-th page and goes on until it meets the end,
+which is a good answer without records.  Each response becomes one raw row with its real
+status, shaped like the ``feed_pages`` table, and
+:mod:`transitlake.sources.feed` decodes it inside Spark.
 
 Options:
 
 ``base_url``
-    API root (``https://host``), or ``file:///folder`` holding saved
-    responses as ``request_offset=N/`` folders, one body file each;
+    API root (``https://host``);
 ``resource_id``
     the feed resource;
 ``limit``
     records per request (default 1000);
-``max_records``
-    records to read from offset 0 (required: the feed publishes no stable
-    total and no sort order, so an open-ended scan could skip or repeat);
-``max_partitions``
-    cap on input partitions (default 64); consecutive pages share one;
+``partitions``
+    input partitions that fetch side by side (default 16);
+``max_failures``
+    failed answers in a row after which a partition gives up (default 5); they stay in the
+    result, so :func:`transitlake.sources.feed.fetch_report` shows the run as failed;
 ``timeout``
     seconds per request (default 30).
 
 Pages of a live feed fetched in parallel can overlap, which the Silver
-deduplication absorbs; land the pages in Bronze before any second action so
-the scan is not repeated.
+deduplication absorbs.  A second action would fetch the feed again, so
+:func:`transitlake.plans.layers.ingest_pages` stores the pages before it uses them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
-import os
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -43,10 +43,8 @@ PAGE_COLUMNS = ("page_id bigint, resource_id string, request_offset bigint, requ
 
 SEARCH_PATH = "/api/3/action/datastore_search"
 
-
-class OffsetRange(InputPartition):
-    def __init__(self, offsets: list[int]):
-        self.offsets = offsets
+#: Status of a request that got no answer at all.
+NO_ANSWER = 0
 
 
 def fetch_http(base_url: str, resource_id: str, limit: int, offset: int,
@@ -59,19 +57,24 @@ def fetch_http(base_url: str, resource_id: str, limit: int, offset: int,
             return resp.status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
+    except OSError as err:
+        return NO_ANSWER, str(err)
+
+
+def records_in(status: int, body: str) -> int | None:
+    """Records of a good answer, or ``None`` for a failed one."""
+    if status != 200:
+        return None
+    try:
+        page = json.loads(body)
+        return len(page["result"]["records"]) if page["success"] is True else None
+    except (ValueError, KeyError, TypeError):
+        return None
 
 
-def fetch_saved(base_url: str, offset: int) -> tuple[int, str]:
-    """Read a saved response for ``offset`` from a ``file:`` folder (404 if absent)."""
-    folder = os.path.join(urllib.parse.urlparse(base_url).path, f"request_offset={offset}")
-    if not os.path.isdir(folder):
-        return 404, json.dumps({"success": False, "error": {"message": "no saved page"}})
-    names = sorted(n for n in os.listdir(folder) if not n.startswith((".", "_")))
-    if not names:
-        return 404, json.dumps({"success": False, "error": {"message": "no saved page"}})
-    with open(os.path.join(folder, names[0]), encoding="utf-8") as fh:
-        body = fh.read()
-    return 200, body[:-1] if body.endswith("\n") else body
+class EveryNth(InputPartition):
+    def __init__(self, first: int, step: int):
+        self.first, self.step = first, step
 
 
 class CkanReader(DataSourceReader):
@@ -79,26 +82,26 @@ class CkanReader(DataSourceReader):
         self.base_url = options["base_url"]
         self.resource_id = options.get("resource_id", "")
         self.limit = int(options.get("limit", 1000))
-        self.max_records = int(options["max_records"])
-        self.max_partitions = max(1, int(options.get("max_partitions", 64)))
+        self.n = max(1, int(options.get("partitions", 16)))
+        self.max_failures = max(1, int(options.get("max_failures", 5)))
         self.timeout = float(options.get("timeout", 30))
 
     def partitions(self):
-        offsets = list(range(0, self.max_records, self.limit))
-        n = min(self.max_partitions, max(1, len(offsets)))
-        per = -(-len(offsets) // n) if offsets else 0
-        return [OffsetRange(offsets[i:i + per]) for i in range(0, len(offsets), per)] or [
-            OffsetRange([])]
-
-    def read(self, partition: OffsetRange):
-        for offset in partition.offsets:
-            if self.base_url.startswith("file:"):
-                status, body = fetch_saved(self.base_url, offset)
-            else:
-                status, body = fetch_http(self.base_url, self.resource_id, self.limit, offset,
-                                          self.timeout)
+        return [EveryNth(i, self.n) for i in range(self.n)]
+
+    def read(self, partition: EveryNth):
+        page, failures = partition.first, 0
+        while failures < self.max_failures:
+            offset = page * self.limit
+            status, body = fetch_http(self.base_url, self.resource_id, self.limit, offset,
+                                      self.timeout)
+            found = records_in(status, body)
             fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            yield (offset // self.limit, self.resource_id, offset, self.limit, fetched, status, body)
+            yield page, self.resource_id, offset, self.limit, fetched, status, body
+            if found == 0:
+                return
+            failures = failures + 1 if found is None else 0
+            page += partition.step
 
 
 class CkanPositions(DataSource):
