@@ -16,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = b" \t\n\x0b\x0c\r"
 
 #: Bytes of text that a task turns into arrays at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
