@@ -72,3 +72,10 @@ def test_vehicle_day_report_distance_and_span(silver):
     got = {r[S.VEHICLE]: (r["distance_m"], r["horas_ativas"], r["span_s"], r["total_registros"])
            for r in trips.vehicle_day_report(silver).collect()}
     assert got == {"A": (1001 * 3 + 14122, 1, 1320, 6), "B": (0, 1, 0, 1)}
+
+
+def test_stale_vehicles_are_older_than_the_limit_at_the_last_landing(spark, silver):
+    landed = bronze_rows(spark, FIXES)
+    row, = trips.stale_vehicles(silver, landed).collect()
+    assert tuple(row) == ("A", dt.datetime(2025, 7, 1, 8, 22), "L2", -19.8, -43.9, 2280)
+    assert trips.stale_vehicles(silver, landed, minutes=38).count() == 0

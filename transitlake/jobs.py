@@ -373,6 +373,10 @@ def vehicle_active_hours_job(spark, folder):
     return trips.vehicle_active_hours(silver(spark, folder))
 
 
+def stale_vehicles_job(spark, folder):
+    return trips.stale_vehicles(silver(spark, folder), bronze(spark, folder))
+
+
 def lead_time_job(spark, folder):
     return trips.lead_time(silver(spark, folder))
 

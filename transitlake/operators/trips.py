@@ -191,6 +191,21 @@ def vehicle_day_report(silver: DataFrame, radius_m: float = EARTH_RADIUS_M) -> D
     )
 
 
+def stale_vehicles(silver: DataFrame, bronze: DataFrame, minutes: int = 30) -> DataFrame:
+    """Vehicles whose latest fix is over ``minutes`` older than the latest landing.
+
+    The moment of reference is one number, so it enters the plan as a literal and the
+    fixes are only reduced to one row per vehicle.
+    """
+    micros = 1_000_000
+    now = bronze.agg(F.unix_micros(F.max(S.INGEST_TIME).cast("timestamp"))).first()[0]
+    latest = F.max_by(F.struct(S.LINE, S.LAT, S.LON), S.FIX_TIME)
+    age = F.lit(now).cast("bigint") - F.unix_micros(F.col("last_fix").cast("timestamp"))
+    return (silver.groupBy(S.VEHICLE).agg(F.max(S.FIX_TIME).alias("last_fix"), latest.alias("at"))
+            .where(age > minutes * 60 * micros)
+            .select(S.VEHICLE, "last_fix", "at.*", F.floor(age / micros).cast("bigint").alias("age_s")))
+
+
 # Check SQL (DuckDB dialect): the expected result over ``bronze_positions``, built on Silver.
 
 _EPOCH = "(epoch_us({0}) // 1000000)"
@@ -221,6 +236,16 @@ LEAD_TIME_SQL = SILVER_WITH + f"""SELECT id_veiculo, id_linha, data_posicao,
   count(*) AS total_registros
 FROM silver GROUP BY id_veiculo, id_linha, data_posicao"""
 
+STALE_VEHICLES_SQL = SILVER_WITH + """, moment AS (
+  SELECT max(CAST(data_ingestao AS TIMESTAMP)) AS t FROM bronze_positions)
+SELECT id_veiculo, max(timestamp_posicao) AS last_fix,
+  arg_max({'line': id_linha}, timestamp_posicao).line AS id_linha,
+  arg_max(latitude, timestamp_posicao) AS latitude,
+  arg_max(longitude, timestamp_posicao) AS longitude,
+  CAST(floor((epoch_us(any_value(t)) - epoch_us(max(timestamp_posicao))) / 1e6) AS BIGINT) AS age_s
+FROM silver, moment GROUP BY id_veiculo
+HAVING max(timestamp_posicao) < any_value(t) - INTERVAL 30 MINUTE"""
+
 GPS_GAPS_SQL = LEGS_WITH + f"""SELECT id_veiculo, data_posicao, prev_fix AS gap_start,
   timestamp_posicao AS gap_end,
   {_EPOCH.format('timestamp_posicao')} - {_EPOCH.format('prev_fix')} AS gap_s
