@@ -66,6 +66,19 @@ def test_longest_repeats_by_hand():
     assert repetition.longest_repeats(doc, word).tolist() == [3, 2, 1, 0, 3, 2, 1, 2, 1, 0, 0, 0]
 
 
+def test_texts_of_short_repeats_are_dropped(spark):
+    # Made-up texts: words said seven times in a row, and one phrase that comes back once.
+    stutter = " ".join(f"w{i} " * 7 for i in range(8))
+    phrase = "as we said before "
+    plain = phrase + " ".join(f"a{i}" for i in range(40)) + " " + phrase
+    df = spark.createDataFrame([(1, stutter), (2, plain)], "doc_id long, text string")
+    m = repetition.repetition_measures(df["text"])
+    got = df.select("doc_id", m.alias("m")).select(
+        "doc_id", "m.n_repeat_words", "m.n_covered_words", "m.longest_repeat").collect()
+    assert some_order(map(tuple, got)) == [(1, 0, 56, 6), (2, 0, 8, 4)]
+    assert [r.doc_id for r in repetition.keep_good(df).collect()] == [2]
+
+
 def test_good_rows_keep_their_columns(docs):
     kept = repetition.keep_good(docs)
     assert kept.columns == docs.columns

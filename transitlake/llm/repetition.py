@@ -22,15 +22,19 @@ WINDOW = 8
 MAX_WINDOW_PERCENT = 30
 
 #: Repeats shorter than this many words are ordinary phrases.
-MIN_REPEAT = 16
-#: Largest share of the words that repeats may cover, and the longest repeat allowed.
-MAX_COVERED = 0.25
+MIN_REPEAT = 4
+#: Repeats of at least this many words are copied passages, which may cover less.
+LONG_REPEAT = 16
+#: Largest share of the words that repeats and long repeats may cover, and the longest repeat allowed.
+MAX_COVERED = 0.3
+MAX_LONG_COVERED = 0.25
 MAX_REPEAT = 400
 
 _KIND = pa.struct([
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
     ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()),
-    ("n_covered_words", pa.int64()), ("longest_repeat", pa.int64())])
+    ("n_covered_words", pa.int64()), ("n_long_covered_words", pa.int64()),
+    ("longest_repeat", pa.int64())])
 
 _SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 #: Bytes that begin a character and aren't white space.
@@ -129,15 +133,13 @@ def _measure(texts: pa.Array, min_repeat: int) -> pa.Array:
     data, offsets = T.byte_view(texts)
     windows = repeated_windows(doc, ids)
 
-    # A repeat of min_repeat words holds a repeated window, so other texts have none.
-    covered, longest = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    some = np.bincount(doc[windows], minlength=n)[doc] > 0
-    doc_r, ids_r = doc[some], ids[some]
-    repeats = longest_repeats(doc_r, ids_r)
-    np.maximum.at(longest, doc_r, repeats)
-    long = np.flatnonzero(repeats >= min_repeat)
-    mask = _spans_to_mask(long, repeats[long], len(doc_r))
-    covered += np.bincount(doc_r[mask], minlength=n)
+    repeats = longest_repeats(doc, ids)
+    longest = np.zeros(n, np.int64)
+    np.maximum.at(longest, doc, repeats)
+
+    def covered(least: int) -> np.ndarray:
+        starts = np.flatnonzero(repeats >= least)
+        return np.bincount(doc[_spans_to_mask(starts, repeats[starts], len(doc))], minlength=n)
 
     return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (
         np.bincount(doc, minlength=n),
@@ -145,16 +147,14 @@ def _measure(texts: pa.Array, min_repeat: int) -> pa.Array:
         T.sums_per_text(_SYMBOL[data], offsets),
         _duplicate_lines(texts),
         np.bincount(doc[windows], minlength=n),
-        covered, longest)], fields=list(_KIND))
+        covered(min_repeat), covered(LONG_REPEAT), longest)], fields=list(_KIND))
 
 
 def repetition_measures(text: Column, min_repeat: int = MIN_REPEAT) -> Column:
-    """Counts behind the rules, as a struct; a null text counts as empty.
-
-    ``longest_repeat`` is 0 for texts without a repeated window of ``WINDOW`` words.
-    """
+    """Counts behind the rules, as a struct; a null text counts as empty."""
     @F.arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                 "n_repeat_words long, n_covered_words long, longest_repeat long")
+                 "n_repeat_words long, n_covered_words long, n_long_covered_words long, "
+                 "longest_repeat long")
     def measure(texts: pa.Array) -> pa.Array:
         return T.in_slices(texts, lambda part: _measure(part, min_repeat), _KIND)
 
@@ -170,6 +170,7 @@ def base_failed(m: Column) -> Column:
 def kept(m: Column, max_covered: float = MAX_COVERED, max_repeat: int = MAX_REPEAT) -> Column:
     """Passes the base rule, and its repeats cover little and are short."""
     return (~base_failed(m) & (m["n_covered_words"] <= max_covered * m["n_words"])
+            & (m["n_long_covered_words"] <= MAX_LONG_COVERED * m["n_words"])
             & (m["longest_repeat"] <= max_repeat))
 
 
