@@ -87,3 +87,27 @@ def test_page_stream_lands_each_record_once(spark):
     page_stream.land_pages_stream(spark, f"{root}/spool", f"{root}/landing", f"{root}/ckpt",
                                   first_id=100)
     assert page_stream.read_landing(spark, f"{root}/landing").count() == 12
+
+
+def test_rounds_are_spread_over_tasks_and_land_in_fetch_order(spark):
+    root = tempfile.mkdtemp(prefix="rounds-")
+    pages = _pages(spark).where("http_status = 200").repartition(4, "page_id")
+    parts = pages.select(F.spark_partition_id()).distinct().count()
+    page_stream.spool_pages(spark, pages, f"{root}/one", rounds=1)
+    files = spark.read.parquet(f"{root}/one").select(F.input_file_name()).distinct().count()
+    assert files == parts > 1
+
+    page_stream.stream_pages(spark, pages, f"{root}/spool", f"{root}/landing", f"{root}/ckpt",
+                             first_id=100, rounds=2)
+    landed = page_stream.read_landing(spark, f"{root}/landing")
+    rows = landed.select("page_id", S.INGEST_TIME).distinct().orderBy("page_id").collect()
+    stamps = [r[S.INGEST_TIME] for r in rows]
+    assert landed.count() == 12 and len(rows) == 4
+    assert stamps == sorted(stamps) and len(set(stamps)) == 2
+
+
+def test_pages_without_a_fetch_time_are_spooled(spark):
+    root = tempfile.mkdtemp(prefix="untimed-")
+    pages = _pages(spark).withColumn("fetched_at", F.expr("if(page_id = 2, null, fetched_at)"))
+    page_stream.spool_pages(spark, pages, f"{root}/spool", rounds=3)
+    assert spark.read.parquet(f"{root}/spool").count() == 5

@@ -458,10 +458,9 @@ def stream_pages_to_bronze_job(spark, folder):
     from transitlake.streaming import pages as page_stream
 
     root = fresh_root(spark, "stream_pages")
-    page_stream.spool_pages(spark, pages(spark, folder), f"{root}/spool")
     first = layers.next_record_id(bronze(spark, folder))
-    page_stream.land_pages_stream(spark, f"{root}/spool", f"{root}/landing",
-                                  f"{root}/_checkpoints/landing", first)
+    page_stream.stream_pages(spark, pages(spark, folder), f"{root}/spool", f"{root}/landing",
+                             f"{root}/_checkpoints/landing", first)
     return page_stream.read_landing(spark, f"{root}/landing")
 
 
