@@ -157,7 +157,7 @@ def prefix_tree(lists: DataFrame) -> DataFrame:
      .write.parquet(f"{folder}/nodes"))
     nodes = spark.read.parquet(f"{folder}/nodes")
 
-    longer = beginnings(sequences).where("depth < length").select(F.col("node").alias("whole"))
+    longer = beginnings(sequences).where("depth < length").select(F.col("node").alias("whole")).distinct()
     leaves = sequences.join(longer, "whole", "left_anti")
     # Each node's text counts once, for one leaf below it: that leaf owns the end of its path.
     owned = (beginnings(leaves).groupBy("node").agg(F.min(F.struct("whole", "rest")).alias("owner"))
