@@ -10,15 +10,16 @@ one by one instead.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.llm import packing as P
 from transitlake.llm import text as T
 from transitlake.plans.workspace import fresh_root
 
@@ -29,11 +30,10 @@ PIECE = 5
 MOST_WINDOWS = 256
 #: Places that share a minimiser before its windows are dealt out one by one.
 CROWD = 1000
-BUCKET_BYTES = 8 << 20
-_SLICE_BYTES = 4 << 20
+BUCKET_BYTES = 4 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFFFF)
-_RUN = "minimiser long, again boolean, text_id binary, first long, words string"
+_RUN = "minimiser long, again boolean, text_id binary, first long, words "
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -52,8 +52,12 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     return hashes[coded.indices.to_numpy()]
 
 
-def _runs(length: int, with_words: bool):
-    """Runs of windows with one minimiser: the text, its first word in it, and the words."""
+def _runs(length: int, finish: Callable[[pa.Array], pa.Array] | None = None):
+    """Runs of windows with one minimiser: the text, its first word in it, and the words.
+
+    ``finish`` puts the words in the form in which they travel. Without it only the
+    minimisers come out.
+    """
     def of(texts: pa.Array, ids: pa.Array) -> pa.RecordBatch:
         words = T.split_words(texts)
         n = len(words.doc) - length + 1
@@ -77,7 +81,7 @@ def _runs(length: int, with_words: bool):
         start = np.flatnonzero((since % MOST_WINDOWS == 0) & inside)
         ends = np.flatnonzero(np.append((since[1:] % MOST_WINDOWS == 0), True)[:len(low)] & inside) + 1
         minimiser = pa.array(low[start].view(np.int64), pa.int64())
-        if not with_words:
+        if finish is None:
             return pa.RecordBatch.from_arrays([minimiser], ["minimiser"])
         sizes = ends - start + length - 1
         offsets = np.concatenate([[0], np.cumsum(sizes)])
@@ -88,13 +92,13 @@ def _runs(length: int, with_words: bool):
         first = start - np.searchsorted(words.doc, own)
         return pa.RecordBatch.from_arrays(
             [minimiser, pa.array(where[start] != where[ends - 1]), ids.take(pa.array(own)),
-             pa.array(first, pa.int64()), pc.binary_join(lists, " ")],
+             pa.array(first, pa.int64()), finish(pc.binary_join(lists, " "))],
             ["minimiser", "again", "text_id", "first", "words"])
 
     def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in T.slices(T.texts_of(batch["text"]), _SLICE_BYTES):
+            for texts in T.slices(T.texts_of(batch["text"])):
                 yield of(texts, batch["text_id"].slice(at, len(texts)))
                 at += len(texts)
 
@@ -112,7 +116,7 @@ def _sorted_ranks(codes: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
-def _count_bucket(length: int):
+def _count_bucket(length: int, learnt: bytes):
     """Spans of the windows that a bucket holds more than once."""
     def of(table: pa.Table) -> pa.Table:
         minimiser = table["minimiser"].to_numpy()
@@ -121,7 +125,7 @@ def _count_bucket(length: int):
         table = table.filter(pa.array((times[where] > 1) | table["again"].to_numpy()))
         if not len(table):
             return _spans(table["text_id"], *[np.zeros(0, np.int64)] * 3)
-        words = T.split_words(T.texts_of(table["words"]))
+        words = T.split_words(P.unpack(table["words"], learnt))
         rank = _sorted_ranks(words.word.dictionary_encode().indices.to_numpy().astype(np.int64), length)
         window = np.flatnonzero(words.doc[:len(rank)] == words.doc[length - 1:])
         rank = rank[window]
@@ -155,47 +159,43 @@ def _dealt_out(runs: DataFrame, length: int, folder: str) -> DataFrame:
         "text_id", "first", (F.col("first") + length).alias("end"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
+def repeated_spans(docs: DataFrame, learnt: bytes, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``text_id, spans``: the words of each text that a repeated window covers.
 
     ``docs`` has columns ``text_id`` and ``text``; equal texts share an id, and each row counts as
-    a place of its own. Spans may overlap. Texts without repeated windows have no row.
+    a place of its own. ``learnt`` is a packing dictionary. Spans may overlap. Texts without repeated windows have no row.
     """
     spark = docs.sparkSession
     folder = fresh_root(spark, "windows")
     size = docs.agg(F.sum(T.byte_count(docs["text"]))).first()[0] or 0
     buckets = 1 + 3 * size // BUCKET_BYTES
     docs = docs.select("text_id", "text")
-    (docs.mapInArrow(_runs(length, False), "minimiser long").groupBy("minimiser").count()
+    (docs.mapInArrow(_runs(length), "minimiser long").groupBy("minimiser").count()
      .where(F.col("count") > crowd).select("minimiser").write.parquet(f"{folder}/crowded"))
     crowded = spark.read.parquet(f"{folder}/crowded")
-    runs = docs.mapInArrow(_runs(length, True), _RUN)
-    quiet = (runs.join(crowded, "minimiser", "left_anti")
+    packed = docs.mapInArrow(_runs(length, lambda words: P.pack(words, learnt)), _RUN + "binary")
+    plain = docs.mapInArrow(_runs(length, lambda words: words), _RUN + "string")
+    quiet = (packed.join(crowded, "minimiser", "left_anti")
              .groupBy(F.pmod("minimiser", F.lit(buckets)).alias("bucket"))
-             .applyInArrow(_count_bucket(length), "text_id binary, first long, end long"))
-    busy = _dealt_out(runs.join(crowded, "minimiser", "left_semi"), length, folder)
+             .applyInArrow(_count_bucket(length, learnt), "text_id binary, first long, end long"))
+    busy = _dealt_out(plain.join(crowded, "minimiser", "left_semi"), length, folder)
     return quiet.union(busy).groupBy("text_id").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
 
 def _left_over(texts: pa.Array, spans: pa.Array) -> pa.Array:
     rows = []
-    for text, own in zip(T.texts_of(texts), spans.to_pylist(), strict=True):
-        words = [w for w in text.as_py().encode().split() if w]
+    for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+        words = text.encode().split()
         edge = np.zeros(len(words) + 1, np.int64)
         for span in own or ():
             edge[span["first"]] += 1
             edge[span["end"]] -= 1
-        stays = np.cumsum(edge[:-1]) == 0
-        kept = b" ".join(w for w, s in zip(words, stays.tolist(), strict=True) if s) if own else b" ".join(words)
-        rows.append({"n_words": len(words), "n_removed": int((~stays).sum()), "kept": kept.decode()})
+        stays = (np.cumsum(edge[:-1]) == 0).tolist()
+        kept = [w for w, s in zip(words, stays, strict=True) if s]
+        rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept).decode()})
     return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
 
-def left_over(text: Column, spans: Column) -> Column:
-    """``n_words, n_removed, kept``: a text without the words in ``spans``, joined by spaces."""
-    return F.arrow_udf(_left_over, "n_words long, n_removed long, kept string")(text, spans)
-
-
 def without_repeated_windows(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` for every row of ``docs``.
 
@@ -203,10 +203,15 @@ def without_repeated_windows(docs: DataFrame, length: int = LENGTH, crowd: int =
     rows are copies of each other. A null text has no words, a text shorter than a window stays
     whole, and no documents give no rows.
     """
+    learnt = P.dictionary(docs)
     text = F.coalesce(docs["text"], F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("text_id"))
-    return (rows.join(repeated_spans(rows, length, crowd), "text_id", "left")
-            .select("doc_id", left_over(F.col("text"), F.col("spans")).alias("rest")).select("doc_id", "rest.*"))
+    packed = F.arrow_udf(lambda texts: P.pack(texts, learnt), "binary")("text")
+    rest = F.arrow_udf(lambda texts, spans: _left_over(P.unpack(texts, learnt), spans),
+                       "n_words long, n_removed long, kept string")("packed", "spans")
+    return (rows.select("doc_id", "text_id", packed.alias("packed"))
+            .join(repeated_spans(rows, learnt, length, crowd), "text_id", "left")
+            .select("doc_id", rest.alias("rest")).select("doc_id", "rest.*"))
 
 
 def document_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
