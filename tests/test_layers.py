@@ -128,10 +128,8 @@ def test_compaction_keeps_every_row_in_its_partition(spark, bronze):
     assert len(swapped) == 3
     assert multiset(read_bronze(spark, paths.bronze).collect()) == before == multiset(
         bronze.collect())
-    for d in swapped:
-        files = [f for f in os.listdir(os.path.join(paths.bronze, f"ingest_date={d}"))
-                 if f.endswith(".parquet")]
-        assert len(files) == 1
+    files = read_bronze(spark, paths.bronze).select(F.input_file_name()).distinct()
+    assert files.count() == len(swapped)
     assert layers.compact_bronze(spark, paths, "2025-05-02", "2025-05-02") == [
         dt.date(2025, 5, 2)]
     assert multiset(read_bronze(spark, paths.bronze).collect()) == before

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from transitlake import schema as S
 from transitlake.operators import marts, quality
 from transitlake.operators.conform import conform_schema
-from transitlake.plans import layers
+from transitlake.plans import fs, layers
 from transitlake.sources import feed
 from transitlake.sources.tables import read_silver
 from transitlake.streaming import pages as page_stream
@@ -25,8 +25,8 @@ def streamed(spark):
     paths = positions.StreamPaths(tempfile.mkdtemp(prefix="stream-"))
     b = bronze_rows(spark, ROWS)
     for d in sorted({r[-1] for r in ROWS}):
-        layers.land_bronze(spark, b.filter(F.col(S.INGEST_DATE) == F.lit(d)), paths)
-    positions.stream_silver(spark, paths.bronze, paths, files_per_batch=1)
+        b.filter(F.col(S.INGEST_DATE) == F.lit(d)).write.mode("append").parquet(f"{paths.root}/landed")
+    positions.stream_silver(spark, f"{paths.root}/landed", paths, files_per_batch=1)
     return paths, b
 
 
@@ -48,7 +48,7 @@ def test_stream_funnel_and_gold(spark, streamed):
 def test_restart_processes_nothing_twice(spark, streamed):
     paths, b = streamed
     before = multiset(positions.stream_funnel(spark, paths).collect())
-    positions.stream_silver(spark, paths.bronze, paths, files_per_batch=1)
+    positions.stream_silver(spark, f"{paths.root}/landed", paths, files_per_batch=1)
     assert multiset(positions.stream_funnel(spark, paths).collect()) == before
 
 
@@ -94,7 +94,7 @@ def test_rounds_are_spread_over_tasks_and_land_in_fetch_order(spark):
     pages = _pages(spark).where("http_status = 200").repartition(4, "page_id")
     parts = pages.select(F.spark_partition_id()).distinct().count()
     page_stream.spool_pages(spark, pages, f"{root}/one", rounds=1)
-    files = spark.read.parquet(f"{root}/one").select(F.input_file_name()).distinct().count()
+    files = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/one").select(F.input_file_name()).distinct().count()
     assert files == parts > 1
 
     page_stream.stream_pages(spark, pages, f"{root}/spool", f"{root}/landing", f"{root}/ckpt",
@@ -106,8 +106,37 @@ def test_rounds_are_spread_over_tasks_and_land_in_fetch_order(spark):
     assert stamps == sorted(stamps) and len(set(stamps)) == 2
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_page_stream_stopped_in_every_round_lands_each_record_once(spark, monkeypatch, after):
+    root = tempfile.mkdtemp(prefix="stops-")
+    pages, land = _pages(spark), page_stream._land_waiting
+    args = (spark, pages, f"{root}/spool", f"{root}/landing", f"{root}/ckpt")
+    landed = []
+
+    def stop(*a):
+        if after:
+            land(*a)
+        raise KeyboardInterrupt
+
+    for stopped_round in range(4):
+        def until(*a, at=[0]):
+            at[0] += 1
+            (stop if at[0] > stopped_round else land)(*a)
+
+        monkeypatch.setattr(page_stream, "_land_waiting", until)
+        with pytest.raises(KeyboardInterrupt):
+            page_stream.stream_pages(*args, first_id=100 + stopped_round, rounds=4)
+        if fs.has_data(spark, f"{root}/landing"):
+            landed.append(page_stream.read_landing(spark, f"{root}/landing").count())
+    monkeypatch.setattr(page_stream, "_land_waiting", land)
+    assert page_stream.stream_pages(*args, first_id=999, rounds=4) == 1
+    rows = page_stream.read_landing(spark, f"{root}/landing").collect()
+    assert len(rows) == len({r[S.RECORD_ID] for r in rows}) == 12
+    assert landed == sorted(landed) and landed[0] < 12
+
+
 def test_pages_without_a_fetch_time_are_spooled(spark):
     root = tempfile.mkdtemp(prefix="untimed-")
     pages = _pages(spark).withColumn("fetched_at", F.expr("if(page_id = 2, null, fetched_at)"))
     page_stream.spool_pages(spark, pages, f"{root}/spool", rounds=3)
-    assert spark.read.parquet(f"{root}/spool").count() == 5
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{root}/spool").count() == 5

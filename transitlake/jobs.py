@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from transitlake import schema as S
 from transitlake.operators import approx, marts, profiles, quality, schedule, topk, trips
 from transitlake.operators.conform import conform_schema, parse_fix_times
-from transitlake.plans import layers
+from transitlake.plans import fs, layers
 from transitlake.plans.workspace import fresh_root, utc_session
 from transitlake.sources import feed
 from transitlake.sources.tables import bronze_scan, read_landed, read_silver, silver_scan
@@ -103,15 +103,21 @@ def _built(spark, folder, name):
     return paths
 
 
+def _rejected(spark, folder, name):
+    paths = layers.TablePaths(fresh_root(spark, name))
+    layers.write_rejects(bronze(spark, folder), paths)
+    return paths
+
+
 def quarantine_off_grid_job(spark, folder):
-    """Quarantine rows as written by the Silver build, read back."""
-    paths = _built(spark, folder, "quarantine")
+    """The quarantine table as written, read back."""
+    paths = _rejected(spark, folder, "quarantine")
     return layers.read_quarantine(spark, paths)
 
 
 def speed_outlier_rows_job(spark, folder):
-    """Outlier rows as written by the Silver build, read back."""
-    paths = _built(spark, folder, "outliers")
+    """The outliers table as written, read back."""
+    paths = _rejected(spark, folder, "outliers")
     return layers.read_outliers(spark, paths)
 
 
@@ -164,12 +170,18 @@ def bronze_scan_window_job(spark, folder):
 
 
 def silver_day_scan_job(spark, folder):
-    """Silver rows between the first and last fix day."""
-    s = silver(spark, folder)
+    """Stored Silver rows between the first and last fix day."""
+    s = _stored_silver(spark, folder, "silver_scan")
     r = s.agg(F.min(S.FIX_DAY), F.max(S.FIX_DAY)).first()
     return silver_scan(s, r[0], r[1])
 
 
+def _stored_silver(spark, folder, name):
+    paths = layers.TablePaths(fresh_root(spark, name))
+    layers.write_silver(bronze(spark, folder), paths)
+    return read_silver(spark, paths.silver)
+
+
 # --- feed pages ---------------------------------------------------------------------------
 
 
@@ -213,8 +225,9 @@ def bronze_to_silver_job(spark, folder):
 
 
 def silver_to_gold_job(spark, folder):
+    """Store Silver once and publish the three Gold tables from it."""
     paths = layers.TablePaths(fresh_root(spark, "gold"))
-    return layers.silver_to_gold(spark, silver(spark, folder), paths)
+    return layers.silver_to_gold(spark, _stored_silver(spark, folder, "gold_silver"), paths)
 
 
 def _gold_table(spark, folder, table):
@@ -292,7 +305,7 @@ def compact_bronze_partitions_job(spark, folder):
     layers.land_bronze(spark, b.filter(half), paths)
     layers.land_bronze(spark, b.filter(~half), paths)
     layers.compact_bronze(spark, paths)
-    return spark.read.schema(S.BRONZE_SCHEMA).parquet(paths.bronze).select(*S.BRONZE_COLUMNS)
+    return layers.read_bronze(spark, paths.bronze)
 
 
 def daily_run_job(spark, folder):
@@ -418,8 +431,9 @@ def _streamed(spark, folder, name, gold):
     from transitlake.streaming import positions
 
     paths = positions.StreamPaths(fresh_root(spark, name))
-    layers.land_bronze(spark, bronze(spark, folder), paths)
-    positions.stream_silver(spark, paths.bronze, paths, gold=gold)
+    landed = f"{paths.root}/landed"
+    bronze(spark, folder).hint("rebalance", S.INGEST_DATE).write.partitionBy(S.INGEST_DATE).parquet(landed)
+    positions.stream_silver(spark, landed, paths, gold=gold)
     return paths
 
 
@@ -459,8 +473,9 @@ def stream_pages_to_bronze_job(spark, folder):
 
     root = fresh_root(spark, "stream_pages")
     first = layers.next_record_id(bronze(spark, folder))
-    page_stream.stream_pages(spark, pages(spark, folder), f"{root}/spool", f"{root}/landing",
-                             f"{root}/_checkpoints/landing", first)
+    unusable = page_stream.stream_pages(spark, pages(spark, folder), f"{root}/spool", f"{root}/landing",
+                                        f"{root}/_checkpoints/landing", first)
+    fs.write_text(spark, f"{root}/unusable_pages.txt", str(unusable))
     return page_stream.read_landing(spark, f"{root}/landing")
 
 

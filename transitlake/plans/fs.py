@@ -36,6 +36,34 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in a folder."""
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
+def partitions(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Partition folders ``depth`` levels below a written folder, relative to it.
+
+    Without levels the folder itself counts, as the empty name.
+    """
+    if not depth:
+        return [""]
+    fs, p, jvm = _fs(spark, path)
+    base = fs.makeQualified(p).toString()
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(p, "/".join(["*=*"] * depth)))
+    return [s.getPath().toString().removeprefix(base).lstrip("/") for s in found]
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file unless the target exists."""
+    fs, p, jvm = _fs(spark, source)
+    to = jvm.org.apache.hadoop.fs.Path(target)
+    return not fs.exists(to) and bool(fs.rename(p, to))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing its earlier content."""
     fs, p, _ = _fs(spark, path)

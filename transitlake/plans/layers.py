@@ -4,20 +4,19 @@ Table layout under one root (any Hadoop URI):
 
 ``bronze/ingest_date=D/``
     landed feed records, text payload, appended per batch;
-``rejects/status=off_grid/ingest_date=D/``
-    the quarantine table (complete rows outside the city box);
-``rejects/status=speed_outlier/ingest_date=D/``
-    the outliers table (in-box rows above the speed limit);
+``rejects/status=S/ingest_date=D/``
+    the quarantine (complete rows outside the city box) and the outliers (in-box
+    rows above the speed limit);
 ``silver/data_posicao=YYYY-MM-DD/``
     one winning row per fix key;
 ``gold/<table>/``
-    the Gold tables, small enough at any scale to be written unpartitioned.
+    the Gold tables; those with a day are partitioned by month.
 
-Full builds overwrite whole tables, so a rerun after a stop leaves exactly
-what one clean run leaves.  Refreshes replace only the partitions they
-recompute (dynamic partition overwrite).  Every partitioned write is
-rebalanced on its partition column first, so each partition gets a few
-well-sized files instead of one file per shuffle task.
+Every table changes all at once (:mod:`transitlake.sources.versions`): a stop at any
+moment leaves its old or its new rows, never a mix, and a job may read the table that
+it replaces.  Refreshes replace only the partitions they recompute.  Bronze keeps, with
+its rows, which fix days each ingest date holds and the largest id, so that a refresh
+reads no other ingest dates.
 """
 
 from __future__ import annotations
@@ -26,10 +25,12 @@ import datetime as _dt
 import json
 import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlake import schema as S
 from transitlake.operators import marts
@@ -51,7 +52,7 @@ from transitlake.operators.quality import (
 from transitlake.functions.parsing import day_key, parse_fix_time
 from transitlake.plans import fs
 from transitlake.rules import DEFAULT_RULES, Rules
-from transitlake.sources import feed
+from transitlake.sources import feed, versions
 from transitlake.sources.feed import LANDED_PAGES_CTE
 from transitlake.sources.tables import read_bronze, read_silver, read_table
 
@@ -59,6 +60,7 @@ log = logging.getLogger(__name__)
 
 GOLD_TABLES = ("speed_by_zone", "speed_by_line_day", "vehicle_daily_stats")
 DAY_KEYED_GOLD = ("speed_by_line_day", "vehicle_daily_stats")
+GOLD_MONTH = "mes_posicao"
 REJECT_STATUSES = (S.OFF_GRID, S.SPEED_OUTLIER)
 
 
@@ -74,14 +76,6 @@ class TablePaths:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.rejects}/status={S.OFF_GRID}"
-
-    @property
-    def outliers(self) -> str:
-        return f"{self.rejects}/status={S.SPEED_OUTLIER}"
-
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -98,21 +92,6 @@ class StopRequested(RuntimeError):
     """Raised by a build asked to stop after a given step (used to test restarts)."""
 
 
-def _write(df: DataFrame, path: str, mode: str, partition_by: tuple[str, ...] = (),
-           dynamic: bool = False) -> None:
-    """Write Parquet; ``dynamic`` replaces only the partitions the rows fall in.
-
-    The overwrite mode is a per-write option, so it holds whatever session
-    (for example a streaming micro-batch's) runs the write.
-    """
-    w = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = w.write.mode(mode).option("partitionOverwriteMode",
-                                       "dynamic" if dynamic else "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def reject_rows(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Off-grid and over-limit rows with their status, for the reject tables."""
     return typed.withColumn(S.STATUS, precheck_status(rules)).filter(
@@ -120,20 +99,59 @@ def reject_rows(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def _read_rejects(spark: SparkSession, paths: TablePaths, status: str) -> DataFrame:
+    schema = T.StructType([*S.TYPED_SCHEMA.fields, T.StructField(S.STATUS, T.StringType())])
+    rows = read_table(spark, paths.rejects, schema).where(F.col(S.STATUS) == status)
+    return rows.select(*S.TYPED_COLUMNS)
+
+
 def read_quarantine(spark: SparkSession, paths: TablePaths) -> DataFrame:
-    return read_table(spark, paths.quarantine, S.TYPED_SCHEMA).select(*S.TYPED_COLUMNS)
+    return _read_rejects(spark, paths, S.OFF_GRID)
 
 
 def read_outliers(spark: SparkSession, paths: TablePaths) -> DataFrame:
-    return read_table(spark, paths.outliers, S.TYPED_SCHEMA).select(*S.TYPED_COLUMNS)
+    return _read_rejects(spark, paths, S.SPEED_OUTLIER)
+
+
+def write_rejects(bronze: DataFrame, paths: TablePaths, rules: Rules = DEFAULT_RULES) -> None:
+    """Replace the quarantine and the outliers by those of the given landed rows."""
+    versions.replace_table(reject_rows(conform_schema(bronze, rules), rules), paths.rejects,
+                           (S.STATUS, S.INGEST_DATE))
+
+
+def replace_rejects_of(batch: DataFrame, paths: TablePaths, ingest_date, rules: Rules = DEFAULT_RULES) -> None:
+    """Replace the rejects of one ingest date by those among its typed rows."""
+    gone = [f"{S.STATUS}={s}/{S.INGEST_DATE}={ingest_date}" for s in REJECT_STATUSES]
+    versions.replace_parts(reject_rows(batch, rules), paths.rejects, (S.STATUS, S.INGEST_DATE), gone)
 
 
 # --- Bronze -------------------------------------------------------------------------------
 
 
+def _landing_facts(known: dict, landed: DataFrame) -> dict:
+    """The largest id, and the fix days of each ingest date: a few short lists a date."""
+    day = day_key(parse_fix_time(S.FIX_TIME))
+    rows = landed.groupBy(F.col(S.INGEST_DATE).cast("string")).agg(
+        F.max(S.RECORD_ID), F.collect_set(day)).collect()
+    days = {d: set(v) for d, v in known.get("fix_days", {}).items()}
+    for date, _, found in rows:
+        days.setdefault(str(date), set()).update(found)
+    ids = [known.get("last_id"), *(top for _, top, _ in rows)]
+    return {"last_id": max((i for i in ids if i is not None), default=None),
+            "fix_days": {d: sorted(v) for d, v in days.items()}}
+
+
 def land_bronze(spark: SparkSession, batch: DataFrame, paths: TablePaths) -> None:
-    """Append landed rows to Bronze, one folder per ingest date."""
-    _write(batch.select(*S.BRONZE_COLUMNS), paths.bronze, "append", (S.INGEST_DATE,))
+    """Append landed rows to Bronze, one folder per ingest date; readers see all or none."""
+    versions.append(batch.select(*S.BRONZE_COLUMNS), paths.bronze, (S.INGEST_DATE,), _landing_facts)
+
+
+def bronze_of_days(spark: SparkSession, paths: TablePaths, days: Iterable[str]) -> DataFrame:
+    """Landed rows of the ingest dates on which fixes of the given days landed."""
+    days = set(days)
+    held = versions.load(spark, paths.bronze).notes.get("fix_days", {})
+    dates = [_dt.date.fromisoformat(d) for d, found in held.items() if not days.isdisjoint(found)]
+    return read_bronze(spark, paths.bronze).where(F.col(S.INGEST_DATE).isin(dates))
 
 
 def next_record_id(bronze: DataFrame) -> int:
@@ -142,6 +160,16 @@ def next_record_id(bronze: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def _next_id_of(spark: SparkSession, paths: TablePaths) -> int:
+    """As :func:`next_record_id` for the stored Bronze, whose largest id is on record."""
+    top = versions.load(spark, paths.bronze).notes.get("last_id")
+    return next_record_id(read_bronze(spark, paths.bronze)) if top is None else top + 1
+
+
+class IncompleteFeed(RuntimeError):
+    """Some requests of the feed got no usable answer; what did arrive has been landed."""
+
+
 @dataclass
 class IngestReport:
     batch_time: _dt.datetime
@@ -164,15 +192,15 @@ def store_pages(spark: SparkSession, pages: DataFrame, paths: TablePaths) -> Dat
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, paths: TablePaths,
-                 batch_time: _dt.datetime, history: DataFrame | None = None
-                 ) -> tuple[DataFrame, IngestReport]:
+                 batch_time: _dt.datetime, history: DataFrame | None = None,
+                 strict: bool = False) -> tuple[DataFrame, IngestReport]:
     """Land the records of fetched pages as one Bronze batch stamped ``batch_time``.
 
     The pages are stored first. An empty batch writes nothing. Requests that got no usable
-    answer make the report ``failed``. Ids continue above the landed history: the only
-    driver-side values are scalar aggregates.
+    answer make the report ``failed``; ``last_ingest`` in the tables' root says so too, and with
+    ``strict`` the job ends in :class:`IncompleteFeed` after landing the rest. Ids continue above
+    ``history``, by default the stored Bronze.
     """
-    history = history if history is not None else read_bronze(spark, paths.bronze)
     pages = store_pages(spark, pages, paths)
     counted = pages.withColumn("n", feed.usable_records(pages))
     requests = counted.groupBy("resource_id", "request_offset").agg(
@@ -187,31 +215,30 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, paths: TablePaths,
                           total["missing"])
     if report.failed:
         log.warning("%d feed requests got no usable answer", report.missing_requests)
-    first, stride = next_record_id(history), (total["most"] or 0) + 1
+    first = _next_id_of(spark, paths) if history is None else next_record_id(history)
+    stride = (total["most"] or 0) + 1
     batch = feed.records_to_bronze(feed.page_records(pages, keep_extra=False), batch_time,
                                    first - (total["first"] or 0) * stride, stride)
     if records:
         land_bronze(spark, batch, paths)
+    fs.write_text(spark, f"{paths.root}/last_ingest.json", json.dumps(
+        {"state": "failed" if report.failed else "done", "batch_time": str(batch_time),
+         "records": int(records), "missing_requests": int(report.missing_requests)}))
+    if strict and report.failed:
+        raise IncompleteFeed(f"{report.missing_requests} feed requests got no usable answer")
     return batch, report
 
 
 def compact_bronze(spark: SparkSession, paths: TablePaths, start=None, end=None) -> list:
     """Rewrite Bronze ingest-date partitions into fewer, larger files, rows unchanged.
 
-    The partitions in ``[start, end]`` (all by default) are read with
-    partition pruning and checkpointed into the shared checkpoint folder,
-    since the job overwrites what it reads.  They are then written back with
-    dynamic partition overwrite, so Spark replaces each partition folder in
-    one commit step and no other partition is touched.  The rebalance before
-    the write gives each partition files of about the adaptive advisory size,
-    splitting a large day over several tasks.  Returns the rewritten dates.
+    Only the partitions in ``[start, end]`` (all by default) are read.  Readers see their old
+    files until all new ones are there.  Returns the rewritten dates.
     """
     src = read_bronze(spark, paths.bronze, start, end)
     dates = sorted(r[0] for r in src.select(S.INGEST_DATE).distinct().collect())
-    if not dates:
-        return []
-    staged = src.checkpoint()
-    _write(staged, paths.bronze, "overwrite", (S.INGEST_DATE,), dynamic=True)
+    if dates:
+        versions.replace_parts(src, paths.bronze, (S.INGEST_DATE,))
     return dates
 
 
@@ -247,13 +274,13 @@ def build_silver(spark: SparkSession, bronze: DataFrame, paths: TablePaths,
           (S.MISSING_FIELD, S.OFF_GRID, S.SPEED_OUTLIER, S.MISSING_SPEED)],
         F.count_if(F.col(S.STATUS).isNull()).alias("valid"),
     )
-    _write(counted.filter(F.col(S.STATUS).isin(*REJECT_STATUSES)), paths.rejects,
-           "overwrite", (S.STATUS, S.INGEST_DATE))
+    versions.replace_table(counted.filter(F.col(S.STATUS).isin(*REJECT_STATUSES)), paths.rejects,
+                           (S.STATUS, S.INGEST_DATE))
     if stop_after == "rejects":
         raise StopRequested("stopped after the reject tables")
     kept = Observation("transitlake_silver")
     silver = silver_from_typed(typed, rules).observe(kept, F.count(F.lit(1)).alias("silver"))
-    _write(silver, paths.silver, "overwrite", (S.FIX_DAY,))
+    versions.replace_table(silver, paths.silver, (S.FIX_DAY,))
     counts = dict(obs.get)
     counts[S.SILVER] = kept.get["silver"]
     counts[S.SUPERSEDED] = counts.pop("valid") - counts[S.SILVER]
@@ -262,6 +289,12 @@ def build_silver(spark: SparkSession, bronze: DataFrame, paths: TablePaths,
     return BuildReport(counts)
 
 
+def write_silver(bronze: DataFrame, paths: TablePaths, rules: Rules = DEFAULT_RULES) -> None:
+    """Replace Silver alone, for jobs that need it stored but not the rejects."""
+    versions.replace_table(silver_from_typed(conform_schema(bronze, rules), rules), paths.silver,
+                           (S.FIX_DAY,))
+
+
 def resume_silver_build(spark: SparkSession, bronze: DataFrame, paths: TablePaths,
                         rules: Rules = DEFAULT_RULES) -> BuildReport:
     """Finish a Silver build that may have stopped part-way.
@@ -282,17 +315,6 @@ def batch_touched_days(bronze: DataFrame, ingest_date, rules: Rules = DEFAULT_RU
     return touched_days(batch, rules)
 
 
-def _on_days(df: DataFrame, day_col, days: DataFrame) -> DataFrame:
-    """Rows whose day is among ``days``.
-
-    ``days`` holds distinct calendar days, a few thousand at most for any
-    history, so it is broadcast; against a table partitioned by day this
-    also prunes partitions at run time.
-    """
-    d = days.select(F.col(S.FIX_DAY).alias("__day")).distinct()
-    return df.join(F.broadcast(d), day_col == F.col("__day"), "left_semi")
-
-
 def fix_days_of_batch(bronze: DataFrame, ingest_date, rules: Rules = DEFAULT_RULES) -> list[str]:
     """Fix days touched by one ingest batch, as a sorted list.
 
@@ -317,35 +339,37 @@ def refresh_touched_days(spark: SparkSession, bronze: DataFrame, paths: TablePat
     if days is None:
         days = fix_days_of_batch(bronze, ingest_date, rules)
     typed = conform_schema(bronze, rules)
-    batch = typed.filter(F.col(S.INGEST_DATE) == F.lit(ingest_date).cast("date"))
     if rejects:
-        _write(reject_rows(batch, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE),
-               dynamic=True)
+        batch = typed.filter(F.col(S.INGEST_DATE) == F.lit(ingest_date).cast("date"))
+        replace_rejects_of(batch, paths, ingest_date, rules)
     if days:
         on_days = typed.filter(day_key(F.col(S.FIX_TIME)).isin(*days))
-        _write(silver_from_typed(on_days, rules), paths.silver, "overwrite", (S.FIX_DAY,),
-               dynamic=True)
+        versions.replace_parts(silver_from_typed(on_days, rules), paths.silver, (S.FIX_DAY,),
+                               [f"{S.FIX_DAY}={d}" for d in days])
     return read_silver(spark, paths.silver).filter(F.col(S.FIX_DAY).isin(*days))
 
 
+def refresh_stored_days(spark: SparkSession, paths: TablePaths, ingest_date,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """As :func:`refresh_touched_days` over the stored Bronze, reading only the ingest dates needed."""
+    days = versions.load(spark, paths.bronze).notes.get("fix_days", {}).get(str(ingest_date), [])
+    return refresh_touched_days(spark, bronze_of_days(spark, paths, days), paths, ingest_date, rules, days)
+
+
 def upsert_batch(spark: SparkSession, batch_bronze: DataFrame, paths: TablePaths,
                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge one ingest batch into Silver by fix key, keeping each key's winner.
 
-    Only the Silver partitions of the days the batch's valid rows fall on are
-    read, merged with the batch, cut down to one winner per key, checkpointed
-    (the job overwrites what it reads) and written back; the batch's rejects
-    replace their ingest-date partitions.  Merging the same batch again
-    changes nothing.
+    Only the Silver partitions of the days that the batch's valid rows fall on are read,
+    merged with the batch and replaced; the batch's rejects replace those of its ingest
+    dates.  Merging the same batch again changes nothing.
     """
     typed = conform_schema(batch_bronze, rules)
     valid = silver_from_typed(typed, rules)
-    days = valid.select(S.FIX_DAY).distinct()
-    current = _on_days(read_silver(spark, paths.silver), F.col(S.FIX_DAY), days)
-    merged = latest_copy(current.unionByName(valid)).checkpoint()
-    _write(reject_rows(typed, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE),
-           dynamic=True)
-    _write(merged, paths.silver, "overwrite", (S.FIX_DAY,), dynamic=True)
+    days = [r[0] for r in valid.select(S.FIX_DAY).distinct().collect()]
+    current = read_silver(spark, paths.silver).filter(F.col(S.FIX_DAY).isin(days))
+    versions.replace_parts(reject_rows(typed, rules), paths.rejects, (S.STATUS, S.INGEST_DATE))
+    versions.replace_parts(latest_copy(current.unionByName(valid)), paths.silver, (S.FIX_DAY,))
     return read_silver(spark, paths.silver)
 
 
@@ -358,9 +382,8 @@ def rebuild_by_ingest_day(spark: SparkSession, bronze: DataFrame, paths: TablePa
     typed once, into a table by fix day, so a round reads only its own days.
     """
     typed = conform_schema(bronze, rules)
-    _write(reject_rows(typed, rules), paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE),
-           dynamic=True)
-    history = f"{paths.root}/_valid_by_day"
+    write_rejects(bronze, paths, rules)
+    history = f"{paths.root}/_valid_by_day/{uuid.uuid4().hex}"
     day = day_key(F.col(S.FIX_TIME))
     valid_rows(typed, rules).select(
         *[c for c in S.SILVER_COLUMNS if c != S.FIX_DAY], day.alias(S.FIX_DAY),
@@ -371,8 +394,7 @@ def rebuild_by_ingest_day(spark: SparkSession, bronze: DataFrame, paths: TablePa
               .orderBy("landed_on").collect())
     for landed_on, days in rounds:
         seen = valid.where(F.col("of_day").isin(days) & (F.col("landed_on") <= F.lit(landed_on)))
-        _write(latest_copy(seen).select(*S.SILVER_COLUMNS), paths.silver, "overwrite", (S.FIX_DAY,),
-               dynamic=True)
+        versions.replace_parts(latest_copy(seen).select(*S.SILVER_COLUMNS), paths.silver, (S.FIX_DAY,))
     return read_silver(spark, paths.silver)
 
 
@@ -412,31 +434,36 @@ def read_gold(spark: SparkSession, paths: TablePaths, table: str) -> DataFrame:
     return read_table(spark, paths.gold(table), schema).select(*_GOLD_COLUMNS[table])
 
 
+def _by_month(frame: DataFrame, table: str) -> tuple[DataFrame, tuple[str, ...]]:
+    if table not in DAY_KEYED_GOLD:
+        return frame, ()
+    return frame.withColumn(GOLD_MONTH, F.substring(S.FIX_DAY, 1, 7)), (GOLD_MONTH,)
+
+
 def write_gold(spark: SparkSession, silver: DataFrame, paths: TablePaths, table: str,
                rules: Rules = DEFAULT_RULES) -> None:
-    """Write one Gold table from Silver, replacing its earlier content.
-
-    Gold tables hold one row per cell, line-day or vehicle-day, so they stay
-    small for any history and are written unpartitioned, as a few files.
-    """
-    _write(gold_frames(silver, rules)[table], paths.gold(table), "overwrite")
+    """Write one Gold table from Silver, replacing its earlier content."""
+    frame, partition_by = _by_month(gold_frames(silver, rules)[table], table)
+    versions.replace_table(frame, paths.gold(table), partition_by)
 
 
 def replace_gold_days(spark: SparkSession, paths: TablePaths, silver_of_days: DataFrame,
                       days: list[str], rules: Rules = DEFAULT_RULES) -> None:
     """Replace the rows of ``days`` in the day-keyed Gold tables.
 
-    The rows of other days are kept, the touched days are recomputed from
-    their Silver rows, and the small merged table is checkpointed (the job
-    overwrites what it reads) and written back whole.
+    Only the months of these days are rewritten; files of other months stay as they are.
     """
     if not days:
         return
+    months = sorted({d[:7] for d in days})
     frames = gold_frames(silver_of_days, rules)
     for name in DAY_KEYED_GOLD:
-        kept = read_gold(spark, paths, name).filter(~F.col(S.FIX_DAY).isin(*days))
-        merged = kept.unionByName(frames[name].select(*_GOLD_COLUMNS[name])).checkpoint()
-        _write(merged, paths.gold(name), "overwrite")
+        schema = spark.createDataFrame([], f"{_GOLD_SCHEMAS[name]}, {GOLD_MONTH} string").schema
+        kept = read_table(spark, paths.gold(name), schema).filter(
+            F.col(GOLD_MONTH).isin(months) & ~F.col(S.FIX_DAY).isin(*days))
+        frame, partition_by = _by_month(frames[name], name)
+        versions.replace_parts(kept.unionByName(frame), paths.gold(name), partition_by,
+                               [f"{GOLD_MONTH}={m}" for m in months])
 
 
 def silver_to_gold(spark: SparkSession, silver: DataFrame, paths: TablePaths,
@@ -451,7 +478,8 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, paths: TablePaths,
         obs = Observation(f"transitlake_{name}")
         frame = frame.observe(obs, F.count(F.lit(1)).alias("n"),
                               F.sum("total_registros").alias("total"))
-        _write(frame, paths.gold(name), "overwrite")
+        frame, partition_by = _by_month(frame, name)
+        versions.replace_table(frame, paths.gold(name), partition_by)
         m = obs.get
         out.append((name, int(m["n"]), int(m["total"] or 0)))
     return spark.createDataFrame(out, "table_name string, row_count bigint, total_registros bigint")
@@ -474,20 +502,54 @@ def refresh_gold_touched_days(spark: SparkSession, paths: TablePaths, days: list
 
 
 def daily_run(spark: SparkSession, pages: DataFrame, paths: TablePaths,
-              batch_time: _dt.datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Land new pages, refresh touched Silver days, rebuild Gold, return the funnel.
+              batch_time: _dt.datetime, rules: Rules = DEFAULT_RULES, strict: bool = False) -> DataFrame:
+    """Land new pages, refresh touched Silver days and Gold, return the funnel.
 
     The funnel counts every combined landed row under the ordered rules in
-    one aggregation over Bronze.
+    one aggregation over Bronze.  With ``strict``, a feed with missing pages ends in
+    :class:`IncompleteFeed`, once all layers hold what did arrive.
     """
-    history = read_bronze(spark, paths.bronze)
-    _, report = ingest_pages(spark, pages, paths, batch_time, history)
-    bronze = read_bronze(spark, paths.bronze)
-    d = batch_time.date()
+    _, report = ingest_pages(spark, pages, paths, batch_time)
     if report.records > 0:
-        refresh_touched_days(spark, bronze, paths, d, rules)
+        refresh_stored_days(spark, paths, batch_time.date(), rules)
     silver_to_gold(spark, read_silver(spark, paths.silver), paths, rules)
-    return funnel_rows(spark, conform_schema(bronze, rules), rules)
+    if strict and report.failed:
+        raise IncompleteFeed(f"{report.missing_requests} feed requests got no usable answer")
+    return funnel_rows(spark, conform_schema(read_bronze(spark, paths.bronze), rules), rules)
+
+
+# --- Going back ---------------------------------------------------------------------------
+
+
+def table_versions(spark: SparkSession, paths: TablePaths) -> dict[str, int]:
+    """The newest version of Silver and of each Gold table, to go back to later."""
+    roots = (paths.silver, *map(paths.gold, GOLD_TABLES))
+    return {root: versions.load(spark, root).number for root in roots}
+
+
+def roll_back(spark: SparkSession, paths: TablePaths, to: dict[str, int]) -> None:
+    """Set Silver and the Gold tables to the versions that :func:`table_versions` gave.
+
+    The aim is on record before the first table changes, so :func:`finish_roll_back` can end what a
+    stop interrupted.  The versions set aside stay readable.
+    """
+    aim = {"rows": {root: _rows_of(versions.load(spark, root, n)) for root, n in to.items()}, "to": to}
+    fs.write_text(spark, f"{paths.root}/roll_back.json", json.dumps(aim))
+    finish_roll_back(spark, paths)
+
+
+def _rows_of(version: versions.Version) -> list[str]:
+    return sorted(f"{w.folder}/{part}" for w in version.writes for part in w.parts)
+
+
+def finish_roll_back(spark: SparkSession, paths: TablePaths) -> None:
+    """Switch the tables that a roll-back has not reached yet."""
+    file = f"{paths.root}/roll_back.json"
+    aim = json.loads(fs.read_text(spark, file) or "{}")
+    for root, number in aim.get("to", {}).items():
+        if _rows_of(versions.load(spark, root)) != aim["rows"][root]:
+            versions.go_to(spark, root, number)
+    fs.write_text(spark, file, "{}")
 
 
 # Check SQL (DuckDB dialect): the expected result of what the layer jobs leave behind.

@@ -14,9 +14,13 @@ from pyspark.sql import types as T
 
 from transitlake import schema as S
 from transitlake.plans import fs
+from transitlake.sources import versions
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table by its path: its newest version, or a plain folder of Parquet files."""
+    if versions.version_numbers(spark, path):
+        return versions.read(spark, path, schema)
     if not fs.has_data(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

@@ -4,13 +4,12 @@ Bronze is read as a file stream with a checkpoint, so a restarted query
 resumes after its last committed micro-batch.  Each micro-batch is merged in
 ``foreachBatch``:
 
-* its reject rows are written under their own batch partition, so replaying
-  a batch after a failure replaces, never doubles, them;
+* its reject rows and status counts have partitions of their own, so replaying a
+  batch after a failure replaces, never doubles, them;
 * its valid rows are merged into the Silver partitions of the days they fall
   on, keeping each fix key's winner (later ingest time, then larger record
   id), which is idempotent and independent of arrival order, so late rows are
   never dropped however late;
-* per-batch status counts are written under the batch partition too;
 * the day-keyed Gold tables and the 15-minute cell windows are recomputed for
   the touched days from Silver (the window table, the largest Gold table, is
   partitioned by day and replaced per day).
@@ -25,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlake import schema as S
 from transitlake.functions.geo import cell_index, cell_label
@@ -39,8 +39,9 @@ from transitlake.operators.quality import (
     status_counts_frame,
 )
 from transitlake.plans import layers
-from transitlake.plans.layers import TablePaths, _write
+from transitlake.plans.layers import TablePaths
 from transitlake.rules import DEFAULT_RULES, Rules
+from transitlake.sources import versions
 from transitlake.sources.tables import read_silver, read_table
 
 BATCH = "stream_batch"
@@ -80,25 +81,26 @@ def zone_windows(silver: DataFrame, minutes: int = 15, rules: Rules = DEFAULT_RU
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths,
                 rules: Rules = DEFAULT_RULES, gold: bool = True) -> None:
     """Merge one micro-batch of landed rows into Silver, rejects, counters and Gold."""
-    typed = conform_schema(batch, rules).withColumn(S.STATUS, precheck_status(rules))
-    counts = typed.groupBy(F.coalesce(F.col(S.STATUS), F.lit("valid")).alias(S.STATUS)).agg(
-        F.count(F.lit(1)).alias("rows")).withColumn(BATCH, F.lit(batch_id))
-    valid = silver_from_typed(typed.filter(F.col(S.STATUS).isNull()).drop(S.STATUS), rules)
-    days = sorted(r[0] for r in valid.select(S.FIX_DAY).distinct().collect())
-    rejects = typed.filter(F.col(S.STATUS).isin(*layers.REJECT_STATUSES)).withColumn(
-        BATCH, F.lit(batch_id))
-    _write(rejects, paths.rejects, "overwrite", (S.STATUS, S.INGEST_DATE, BATCH), dynamic=True)
-    _write(counts, paths.counts, "overwrite", (BATCH,), dynamic=True)
-    if not days:
-        return
-    current = read_silver(spark, paths.silver).filter(F.col(S.FIX_DAY).isin(*days))
-    merged = latest_copy(current.unionByName(valid)).checkpoint()
-    _write(merged, paths.silver, "overwrite", (S.FIX_DAY,), dynamic=True)
+    typed = conform_schema(batch, rules).withColumn(S.STATUS, precheck_status(rules)).persist()
+    try:
+        counts = typed.groupBy(F.coalesce(F.col(S.STATUS), F.lit("valid")).alias(S.STATUS)).agg(
+            F.count(F.lit(1)).alias("rows")).withColumn(BATCH, F.lit(batch_id))
+        rejects = typed.filter(F.col(S.STATUS).isin(*layers.REJECT_STATUSES)).withColumn(
+            BATCH, F.lit(batch_id))
+        versions.replace_parts(rejects, paths.rejects, (BATCH, S.STATUS))
+        versions.replace_parts(counts, paths.counts, (BATCH,))
+        valid = silver_from_typed(typed.filter(F.col(S.STATUS).isNull()).drop(S.STATUS), rules)
+        days = sorted(r[0] for r in valid.select(S.FIX_DAY).distinct().collect())
+        if not days:
+            return
+        current = read_silver(spark, paths.silver).filter(F.col(S.FIX_DAY).isin(*days))
+        versions.replace_parts(latest_copy(current.unionByName(valid)), paths.silver, (S.FIX_DAY,))
+    finally:
+        typed.unpersist()
     if gold:
         touched = read_silver(spark, paths.silver).filter(F.col(S.FIX_DAY).isin(*days))
         layers.replace_gold_days(spark, paths, touched, days, rules)
-        _write(zone_windows(touched, rules=rules), paths.gold(WINDOW_TABLE), "overwrite",
-               (S.FIX_DAY,), dynamic=True)
+        versions.replace_parts(zone_windows(touched, rules=rules), paths.gold(WINDOW_TABLE), (S.FIX_DAY,))
 
 
 def stream_silver(spark: SparkSession, bronze_root: str, paths: StreamPaths,
@@ -106,6 +108,7 @@ def stream_silver(spark: SparkSession, bronze_root: str, paths: StreamPaths,
                   gold: bool = True) -> None:
     """Run the Silver upkeep over everything landed so far, then stop.
 
+    ``bronze_root`` is a folder to which landed rows are added as plain Parquet files.
     ``availableNow`` processes all files present at start in micro-batches of
     ``files_per_batch`` files; run it on a schedule, or swap the trigger for a
     processing-time one to run continuously.  Progress lives in the
@@ -145,7 +148,8 @@ def stream_funnel(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return status_counts_frame(spark, local.unionByName(derived))
 
 
-_COUNTS_SCHEMA = f"{S.STATUS} string, rows bigint, {BATCH} int"
+_COUNTS_SCHEMA = (T.StructType().add(S.STATUS, T.StringType()).add("rows", T.LongType())
+                  .add(BATCH, T.IntegerType()))
 
 
 def read_windows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
