@@ -17,7 +17,8 @@ def _scan(monkeypatch, answers, **options):
         return status, json.dumps({"success": True, "result": {"records": [{}] * n}})
 
     monkeypatch.setattr(ckan, "fetch_http", fetch)
-    reader = ckan.CkanReader({"base_url": "https://feed.example.invalid", "limit": "10"} | options)
+    reader = ckan.CkanReader({"base_url": "https://feed.example.invalid", "limit": "10",
+                              "retry_wait": "0"} | options)
     return [row for part in reader.partitions() for row in reader.read(part)]
 
 
@@ -37,7 +38,33 @@ def test_failed_answers_keep_their_status_and_do_not_end_the_scan(monkeypatch):
 
 def test_an_outage_ends_with_its_failures_on_record(monkeypatch):
     rows = _scan(monkeypatch, lambda at: (503, 0), partitions="2", max_failures="3")
-    assert len(rows) == 6 and {r[5] for r in rows} == {503}
+    assert [(r[2], r[5]) for r in rows] == [
+        (0, 503), (20, 503), (40, 503), (60, ckan.NOT_ASKED),
+        (10, 503), (30, 503), (50, 503), (70, ckan.NOT_ASKED)]
+
+
+def test_scan_goes_on_behind_an_outage(monkeypatch):
+    down = range(50, 100, 10)
+    rows = _scan(monkeypatch, lambda at: (503, 0) if at in down else (200, 10 if at < 1000 else 0),
+                 partitions="1")
+    assert [r[2] for r in rows if r[5] == 200] == [a for a in range(0, 1010, 10) if a not in down]
+    assert [r[2] for r in rows if r[5] != 200] == list(down)
+
+
+def test_a_passing_failure_is_asked_again(monkeypatch):
+    asked = []
+
+    def answers(at):
+        asked.append(at)
+        return (503, 0) if asked.count(at) < 3 else (200, 10 if at < 30 else 0)
+
+    rows = _scan(monkeypatch, answers, partitions="1")
+    assert [(r[2], r[5]) for r in rows] == [(0, 200), (10, 200), (20, 200), (30, 200)]
+
+
+def test_a_later_scan_goes_on_where_one_gave_up(monkeypatch):
+    rows = _scan(monkeypatch, lambda at: (200, 10 if at < 90 else 0), partitions="1", offset="60")
+    assert [r[2] for r in rows] == [60, 70, 80, 90]
 
 
 def test_no_answer_is_a_row(monkeypatch):

@@ -17,12 +17,20 @@ Options:
     records per request (default 1000);
 ``partitions``
     input partitions that fetch side by side (default 16);
+``offset``
+    where to start (default 0), to go on where an earlier scan gave up;
+``retries``, ``retry_wait``
+    how often a failed request is sent again (default 3), and the seconds before the first
+    repeat (default 1), doubled before each further one;
 ``max_failures``
-    failed answers in a row after which a partition gives up (default 5); they stay in the
-    result, so :func:`transitlake.sources.feed.fetch_report` shows the run as failed;
+    pages in a row without a good answer after which a partition gives up (default 50);
 ``timeout``
     seconds per request (default 30).
 
+A page that fails for good is a row with its last status, and the scan goes on behind it. A
+partition that gives up adds a row of status ``NOT_ASKED`` at the first offset that it left
+out. :func:`transitlake.sources.feed.fetch_report` shows both as missing.
+
 Pages of a live feed fetched in parallel can overlap, which the Silver
 deduplication absorbs.  A second action would fetch the feed again, so
 :func:`transitlake.plans.layers.ingest_pages` stores the pages before it uses them.
@@ -32,6 +40,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -45,6 +54,8 @@ SEARCH_PATH = "/api/3/action/datastore_search"
 
 #: Status of a request that got no answer at all.
 NO_ANSWER = 0
+#: Status of the row that tells from where on a partition has asked for nothing.
+NOT_ASKED = -1
 
 
 def fetch_http(base_url: str, resource_id: str, limit: int, offset: int,
@@ -83,25 +94,39 @@ class CkanReader(DataSourceReader):
         self.resource_id = options.get("resource_id", "")
         self.limit = int(options.get("limit", 1000))
         self.n = max(1, int(options.get("partitions", 16)))
-        self.max_failures = max(1, int(options.get("max_failures", 5)))
+        self.start = int(options.get("offset", 0))
+        self.retries = max(0, int(options.get("retries", 3)))
+        self.retry_wait = float(options.get("retry_wait", 1))
+        self.max_failures = max(1, int(options.get("max_failures", 50)))
         self.timeout = float(options.get("timeout", 30))
 
     def partitions(self):
         return [EveryNth(i, self.n) for i in range(self.n)]
 
+    def ask(self, offset: int) -> tuple[int, str, int | None]:
+        """Status, body and number of records of a page, after as many repeats as it takes."""
+        for attempt in range(self.retries + 1):
+            if attempt:
+                time.sleep(self.retry_wait * 2 ** (attempt - 1))
+            status, body = fetch_http(self.base_url, self.resource_id, self.limit, offset, self.timeout)
+            if (found := records_in(status, body)) is not None:
+                break
+        return status, body, found
+
     def read(self, partition: EveryNth):
-        page, failures = partition.first, 0
+        def row(status: int, body: str):
+            now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            return offset // self.limit, self.resource_id, offset, self.limit, now, status, body
+
+        offset, failures = self.start + partition.first * self.limit, 0
         while failures < self.max_failures:
-            offset = page * self.limit
-            status, body = fetch_http(self.base_url, self.resource_id, self.limit, offset,
-                                      self.timeout)
-            found = records_in(status, body)
-            fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            yield page, self.resource_id, offset, self.limit, fetched, status, body
+            status, body, found = self.ask(offset)
+            yield row(status, body)
             if found == 0:
                 return
             failures = failures + 1 if found is None else 0
-            page += partition.step
+            offset += partition.step * self.limit
+        yield row(NOT_ASKED, "")
 
 
 class CkanPositions(DataSource):
