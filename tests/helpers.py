@@ -10,7 +10,7 @@ import duckdb
 
 from transitlake import schema as S
 
-TABLES = ("bronze_positions", "feed_pages", "trip_schedule", "events")
+TABLES = ("bronze_positions", "feed_pages", "trip_schedule", "trip_stops", "feed_fetches", "events")
 
 
 def bronze_rows(spark, rows):

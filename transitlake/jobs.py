@@ -15,16 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake import schema as S
-from transitlake.operators import approx, marts, profiles, quality, schedule, topk, trips
+from transitlake.operators import (
+    approx,
+    changes,
+    journeys,
+    marts,
+    profiles,
+    quality,
+    schedule,
+    stops,
+    topk,
+    trips,
+)
 from transitlake.operators.conform import conform_schema, parse_fix_times
 from transitlake.plans import fs, layers
 from transitlake.plans.workspace import fresh_root, utc_session
-from transitlake.sources import feed
+from transitlake.sources import coverage, feed
 from transitlake.sources.tables import bronze_scan, read_landed, read_silver, silver_scan
 
 BRONZE_TABLE = "bronze_positions"
 PAGES_TABLE = "feed_pages"
 SCHEDULE_TABLE = "trip_schedule"
+STOPS_TABLE = "trip_stops"
+FETCHES_TABLE = "feed_fetches"
 
 
 # --- inputs -------------------------------------------------------------------------------
@@ -424,6 +437,64 @@ def missed_trips_job(spark, folder):
     return schedule.missed_trips(schedule.punctuality(trip_plan(spark, folder), s), s)
 
 
+def vehicle_trips_job(spark, folder):
+    return journeys.vehicle_trips(silver(spark, folder))
+
+
+def stop_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The planned stop calls of the scheduled trips."""
+    return utc_session(spark).read.parquet(f"{folder}/{STOPS_TABLE}.parquet")
+
+
+def stop_arrivals_job(spark, folder):
+    return stops.stop_arrivals(stop_calls(spark, folder), trip_plan(spark, folder), silver(spark, folder))
+
+
+def trip_completion_job(spark, folder):
+    return stops.trip_completion(trip_plan(spark, folder), stop_arrivals_job(spark, folder))
+
+
+def line_headways_job(spark, folder):
+    return stops.line_headways(trip_plan(spark, folder), stop_arrivals_job(spark, folder))
+
+
+def off_route_fixes_job(spark, folder):
+    return stops.off_route_fixes(stop_calls(spark, folder), trip_plan(spark, folder), silver(spark, folder))
+
+
+# --- changes ------------------------------------------------------------------------------
+
+
+def silver_change_feed_job(spark, folder):
+    """What the last seven days of ingests changed in Silver."""
+    until = latest_ingest_date(bronze(spark, folder))
+    since = until - _dt.timedelta(days=7) if until else None
+    return changes.silver_change_feed(typed(spark, folder), since, until)
+
+
+def zone_speed_drop_job(spark, folder):
+    return changes.zone_speed_drop(silver(spark, folder))
+
+
+def page_offset_gaps_job(spark, folder):
+    return coverage.page_offset_gaps(utc_session(spark).read.parquet(f"{folder}/{FETCHES_TABLE}.parquet"))
+
+
+def roll_back_silver_job(spark, folder):
+    """Publish Silver and Gold as of 90 days ago, replace them by today's, and set them back."""
+    b = bronze(spark, folder)
+    latest = latest_ingest_date(b)
+    earlier = b.where(F.col(S.INGEST_DATE) <= F.lit(latest and latest - _dt.timedelta(days=90)).cast("date"))
+    paths = layers.TablePaths(fresh_root(spark, "roll_back"))
+    layers.write_silver(earlier, paths)
+    layers.silver_to_gold(spark, read_silver(spark, paths.silver), paths)
+    good = layers.table_versions(spark, paths)
+    layers.write_silver(b, paths)
+    layers.silver_to_gold(spark, read_silver(spark, paths.silver), paths)
+    layers.roll_back(spark, paths, good)
+    return read_silver(spark, paths.silver)
+
+
 # --- streams ------------------------------------------------------------------------------
 
 
