@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 SAMPLE_TEXTS = 400
 SAMPLE_CHARACTERS = 6000
 _PIECE = 300
-_DICTIONARY_BYTES = 32 << 10
+_DICTIONARY_BYTES = 64 << 10
+_LEVEL = 3
 
 
 def dictionary(docs: DataFrame) -> bytes:
@@ -29,7 +30,7 @@ def dictionary(docs: DataFrame) -> bytes:
 
 @lru_cache(maxsize=2)
 def _tools(learnt: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
-    form = zstandard.ZstdCompressionParameters.from_level(1, write_content_size=1, write_dict_id=0)
+    form = zstandard.ZstdCompressionParameters.from_level(_LEVEL, write_content_size=1, write_dict_id=0)
     known = zstandard.ZstdCompressionDict(learnt) if learnt else None
     return (zstandard.ZstdCompressor(dict_data=known, compression_params=form),
             zstandard.ZstdDecompressor(dict_data=known))

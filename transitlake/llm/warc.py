@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -57,6 +57,12 @@ def from_chunks(body: bytes) -> bytes:
         at += size + 2
 
 
+def _payload(response: bytes) -> bytes:
+    """The body of an HTTP response, without its framing if it is chunked."""
+    head, _, body = response.partition(b"\r\n\r\n")
+    return from_chunks(body) if b"transfer-encoding: chunked" in head.lower() else body
+
+
 def _record(kind: str, name: str, block: bytes, date: str, **more: object) -> bytes:
     """A record without the two line ends that follow it in a file."""
     fields = {"WARC-Type": kind, "WARC-Record-ID": f"<{name}>", "WARC-Date": date,
@@ -153,7 +159,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch["content"]:
             held, size = [], 0
-            for record in _parse(zlib.decompress(content.as_buffer(), wbits=31)):
+            for record in _parse(gzip.decompress(content.as_buffer())):
                 held.append(record)
                 size += len(record["block"])
                 if size >= _BATCH_BYTES:
@@ -169,6 +175,9 @@ def _page_id(name: Column) -> Column:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """``page_id, type, payload, digest, refers_to`` for every page in the archive.
 
+    Files may be compressed as a whole or record by record. Records of other writers have no
+    ``page_id``.
+
     ``payload`` is null for revisits, and for responses whose segments don't add up to
     the stated length. ``digest`` is as the record states it.
     """
@@ -182,7 +191,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         for parts, length in zip(blocks.to_pylist(), total.to_pylist(), strict=True):
             whole = b"".join(parts)
             complete = length == len(whole) or length is None and len(parts) == 1
-            found.append(from_chunks(whole.partition(b"\r\n\r\n")[2]) if complete else None)
+            found.append(_payload(whole) if complete else None)
         return pa.array(found, pa.binary())
 
     first = F.col("segment") == 1

@@ -28,9 +28,11 @@ PIECE = 5
 
 #: Windows that travel in one string at most.
 MOST_WINDOWS = 256
-#: Places that share a minimiser before its windows are dealt out one by one.
-CROWD = 1000
-BUCKET_BYTES = 4 << 20
+#: Text that a bucket holds, copied words included.
+BUCKET_BYTES = 8 << 20
+#: Places that share a minimiser before its windows are dealt out one by one: as many fill a
+#: bucket, at some 50 words each.
+CROWD = 20_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFFFF)
 _RUN = "minimiser long, again boolean, text_id binary, first long, words "
