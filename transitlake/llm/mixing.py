@@ -30,6 +30,10 @@ SHARD_BLOCKS = 32
 #: A block holds at least this many average documents, so that a cut block can end close
 #: to its target.
 BLOCK_DOCS = 64
+#: Times that a cut block is searched for rows that still fit.
+FILLS = 6
+#: Longest texts for which the random part of a cut block leaves room.
+ROOM = 3
 SEED = 7
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -136,22 +140,45 @@ def _planned(sized: DataFrame, sources: DataFrame) -> DataFrame:
                     ((gap > 0) & (gap < F.col("words"))).alias("cut")))
 
 
+def _by_size() -> Column:
+    """Puts longer texts first."""
+    return F.struct((-F.col("size")).alias("size"), F.col("place").alias("place"))
+
+
 def _cut_at(sized: DataFrame, planned: DataFrame) -> DataFrame:
-    """Where the cut blocks end: rows up to ``last``, and the row ``extra`` that fits best.
+    """What the mix takes of the cut blocks: rows up to ``last``, ``fills`` and ``extra``.
 
-    Only one block of each source is ordered here.
+    Rows are taken in random order while there is room for ROOM of the longest one besides,
+    so that short rows are left for the end. Each fill then takes the longest rows that
+    still fit, which at least halves what is missing while such rows are left. A
+    fill is a range in the order by size. ``extra`` is a last row that overshoots the target
+    by less than would be missing without it. Only one block of each source is ordered here.
     """
-    cut = planned.where("cut").select(F.col("source").alias("of"), F.col("block").alias("at"), "gap")
+    cut = planned.where("cut").select(F.col("source").alias("of"), F.col("block").alias("at"),
+                                      F.col("gap").alias("missing"))
     rows = sized.join(F.broadcast(cut), F.col("source").eqNullSafe(F.col("of"))
                       & (F.col("block") == F.col("at")))
-    upto = F.sum("size").over(Window.partitionBy("source").orderBy("place"))
-    rows = rows.withColumn("upto", upto).withColumn("fits", F.col("upto") <= F.col("gap"))
-    taken = F.max(F.when(F.col("fits"), F.col("upto"))).over(Window.partitionBy("source"))
-    missing = F.col("gap") - F.coalesce(taken, F.lit(0))
-    rows = rows.withColumn("missing", missing)
-    better = ~F.col("fits") & (F.col("size") < 2 * F.col("missing"))
+    rows = rows.select("source", "size", "place", "missing", F.lit(None).cast("int").alias("step"))
+    source = Window.partitionBy("source")
+    for step in range(FILLS + 1):
+        open_row = F.col("step").isNull() & ((F.col("size") <= F.col("missing")) | F.lit(step == 0))
+        order = source.orderBy(_by_size() if step else F.col("place"))
+        rows = rows.withColumn("upto", F.sum(F.when(open_row, F.col("size"))).over(order))
+        room = F.lit(0) if step else F.max("size").over(source) * ROOM
+        rows = rows.withColumn("fits", open_row & (F.col("upto") + room <= F.col("missing")))
+        taken = F.max(F.when(F.col("fits"), F.col("upto"))).over(source)
+        rows = rows.select("source", "size", "place",
+                           (F.col("missing") - F.coalesce(taken, F.lit(0))).alias("missing"),
+                           F.when(F.col("fits"), step).otherwise(F.col("step")).alias("step"))
+    better = F.col("step").isNull() & (F.col("size") < 2 * F.col("missing"))
+
+    def fill(step: int) -> Column:
+        own = F.when(F.col("step") == step, _by_size())
+        return F.struct(F.min(own).alias("first"), F.max(own).alias("last"))
+
     return rows.groupBy("source").agg(
-        F.max(F.when(F.col("fits"), F.col("place"))).alias("last"),
+        F.max(F.when(F.col("step") == 0, F.col("place"))).alias("last"),
+        F.array(*[fill(step) for step in range(1, FILLS + 1)]).alias("fills"),
         F.min_by(F.when(better, F.col("place")),
                  F.when(better, F.abs(F.col("size") - F.col("missing")))).alias("extra"))
 
@@ -163,8 +190,9 @@ def mix_sources(docs: DataFrame, n_shards: int | None = None, carry: list[str] |
 
     ``row`` holds the input row, or only its ``carry`` columns; ``size`` is its number of
     words, ``source_size`` and ``target`` belong to its source. Documents are taken whole,
-    at most ``most`` times. ``n_shards`` follows ``SHARD_WORDS`` if not given. The same rows and settings give the same mix. Null texts have
-    no words; a null source is a source of its own; an empty table stays empty.
+    at most ``most`` times. ``n_shards`` follows ``SHARD_WORDS`` if not given. The same rows
+    and settings give the same mix. Null texts have no words; a null source is a source of
+    its own; an empty table stays empty.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -214,12 +242,13 @@ def mix_sources(docs: DataFrame, n_shards: int | None = None, carry: list[str] |
     draws = (draws.join(ends.withColumnRenamed("source", "of"),
                         F.col("source").eqNullSafe(F.col("of")), "left")
              .select(F.col("source").alias("drawn_source"), F.col("block").alias("drawn_block"),
-                     "draws", "last", "extra").checkpoint())
+                     "draws", "last", "fills", "extra").checkpoint())
     draws = T.broadcast_if_small(draws, n_shards * SHARD_BLOCKS + n_sources, MAX_BROADCAST_ROWS)
 
     def takes(draw: Column) -> Column:
-        inside = (F.col("place") <= F.col("last")) | (F.col("place") == F.col("extra"))
-        return ~draw["cut"] | F.coalesce(inside, F.lit(False))
+        filled = F.exists("fills", lambda fill: _by_size().between(fill["first"], fill["last"]))
+        inside = [F.col("place") <= F.col("last"), F.col("place") == F.col("extra"), filled]
+        return ~draw["cut"] | F.greatest(*[F.coalesce(c, F.lit(False)) for c in inside])
 
     totals = T.broadcast_if_small(
         sources.select(F.col("source").alias("total_of"), "source_size", "target"),
