@@ -2,7 +2,7 @@
 
 Every row has a 64-bit sort key: copies of a text lie side by side, and rows of one
 text are spread by their id, so even a text that holds a third of all bytes can be
-split. Exact byte counts below candidate keys narrow each boundary down; then the
+split. Copies that take little of a shard stay together. Exact byte counts below candidate keys narrow each boundary down; then the
 rows are exchanged once, straight to their place.
 """
 
@@ -23,6 +23,8 @@ N_SHARDS = 24
 ROW_BYTES = 8
 #: A boundary may miss its place by this share of a shard's bytes.
 TOLERANCE = 0.001
+#: Copies of a text are never cut apart if together they take at most this share of a shard.
+WHOLE_GROUP = 0.02
 #: Bits by which each round narrows the key range of a boundary.
 PROBE_BITS = 8
 #: Rows of a shard are sorted and numbered in parts of about this size, at least MIN_PARTS.
@@ -30,7 +32,8 @@ PART_BYTES = 128 << 20
 MIN_PARTS = 8
 MAX_BROADCAST_PARTS = 1_000_000
 
-_KEY_BITS, _ID_BITS = 63, 24
+#: The rounds narrow a range to exactly _ID_BITS at one point: the rows of one text.
+_KEY_BITS, _ID_BITS = 63, 63 % PROBE_BITS + 2 * PROBE_BITS
 
 
 def _sort_key(doc_id: Column, text: Column) -> Column:
@@ -45,7 +48,8 @@ def boundaries(sized: DataFrame, total: int, n: int, tolerance: float = TOLERANC
 
     Each round counts exact bytes in slices of the key ranges where a boundary is still
     open. The driver sees at most ``n * 2**PROBE_BITS`` counts, whatever the table holds.
-    A boundary is settled when its slice is within the tolerance or holds a single key.
+    A boundary is settled when its slice is within the tolerance, is one text of at most
+    WHOLE_GROUP of a shard, or holds a single key.
     """
     found: dict[int, int] = {}
     width = _KEY_BITS
@@ -55,6 +59,7 @@ def boundaries(sized: DataFrame, total: int, n: int, tolerance: float = TOLERANC
         inside = F.shiftright("key", before).isin([first >> before for first in open_ranges])
         counts = dict(sized.where(inside).groupBy(F.shiftright("key", width).alias("slice"))
                       .agg(F.sum("size")).collect())
+        fine = max(tolerance, WHOLE_GROUP if width == _ID_BITS else 0) * total / n
         narrower: dict[int, tuple[int, list[int]]] = {}
         for first, (below, cuts) in open_ranges.items():
             start = first >> width
@@ -64,7 +69,7 @@ def boundaries(sized: DataFrame, total: int, n: int, tolerance: float = TOLERANC
                 goal = total * i / n
                 at = max(1, bisect_left(sums, goal))
                 low, high, here = sums[at - 1], sums[at], filled[at - 1]
-                if width == 0 or high - low <= tolerance * total / n:
+                if width == 0 or high - low <= fine:
                     found[i] = (here if goal - low < high - goal else here + 1) << width
                 else:
                     narrower.setdefault(here << width, (low, []))[1].append(i)
@@ -78,7 +83,7 @@ def shard_documents(docs: DataFrame, n_shards: int = N_SHARDS,
 
     ``row`` holds the input row, or only its ``carry`` columns. A row's size is the UTF-8
     bytes of ``text`` plus ``ROW_BYTES``; a null text has none. Shards hold consecutive
-    key ranges, so copies of a text share a shard unless a boundary has to cut them.
+    key ranges, so copies of a text share a shard unless they take over WHOLE_GROUP of it.
     An empty table stays empty.
     """
     shared_dir(docs.sparkSession)
