@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import rows as R
+from transitlake.llm import text as T
 from transitlake.llm import (
     decontamination,
     mixing,
@@ -135,6 +136,17 @@ def test_near_duplicate_groups(docs, plain):
     assert kept.columns == docs.columns and kept.count() == len(set(root))
 
 
+def test_uneven_keys_are_looked_up_alike_by_any_join(spark):
+    rows = spark.range(300).select("id", F.when(F.col("id") < 200, 0).when(
+        F.col("id") < 290, F.col("id")).alias("key")).persist()
+    table = (rows.where("key < 280").groupBy("key").agg(F.count("*").alias("copies"))
+             .withColumn("value", F.col("key") * 2).checkpoint())
+    want = [(i, k, None if k is None or k >= 280 else 2 * k) for i, k in rows.collect()]
+    for limit, hot_keys in ((1000, 10), (0, 10), (0, 1), (0, 1000)):
+        got = T.look_up(rows, table, "key", limit, hot_keys).select("id", "key", "value")
+        assert some_order(map(tuple, got.collect())) == some_order(want)
+
+
 def test_leaks_survive_two_replaced_words(spark):
     passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa lam mu nu xi omicron pi"
     changed = passage.replace("delta", "D").replace("kappa", "K")
@@ -159,6 +171,16 @@ def test_mix_meets_targets(docs):
         assert abs(r.taken - r.target) <= r.largest / 2 + 1
 
 
+def test_small_sources_come_near_their_targets(spark):
+    # Made-up sources of a dozen texts each, of very unequal lengths.
+    rows = [(12 * s + i, f"s{s}", "w " * (3 ** (i % 6) + 7 * i + s)) for s in range(6) for i in range(12)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = F.sum(F.col("size") * F.size("draws"))
+    by_source = (mixing.mix_sources(df).groupBy("row.source")
+                 .agg((taken / F.first("target")).alias("share")).collect())
+    assert len(by_source) == 6 and all(abs(r.share - 1) < 0.03 for r in by_source)
+
+
 def test_quotas_are_dealt_whole(spark):
     quotas = spark.createDataFrame([("a", 50), (None, 7), ("c", 0), ("d", 13)], "source string, blocks long")
     dealt = mixing.shard_quotas(quotas, 5).collect()
@@ -182,6 +204,15 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) - min(sizes.values()) <= 200
 
 
+def test_small_groups_of_copies_share_a_shard(spark):
+    df = spark.range(40_000).select(F.col("id").alias("doc_id"), F.sha2(
+        (F.col("id") % 4_000).cast("string"), 256).alias("text"))
+    rows = sharding.shard_documents(df, 6)
+    assert rows.groupBy("row.text").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
+    sizes = [r.bytes for r in rows.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(sizes) == 6 and max(sizes) - min(sizes) <= 0.02 * 40_000 * 72 / 6
+
+
 def test_scores_count_training_tokens(docs, plain):
     held = F.coalesce(docs["doc_id"], F.lit(0)) % 5 == 1
     got = ngrams.score_texts(docs, held).collect()

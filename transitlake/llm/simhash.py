@@ -198,16 +198,16 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     shared_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                        fingerprint(docs["text"], size).alias("print")).checkpoint()
-    first = rows.groupBy("print").agg(F.min("doc_id").alias("first"))
+    first = rows.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     roots = components(near_links(rows.select("print").distinct(), max_bits))
     linked = first.join(roots, first["print"] == roots["node"]).select("print", "first", "root")
     lowest = linked.groupBy("root").agg(F.min("first").alias("lowest"))
     linked = linked.join(lowest, "root").select("print", "root", "lowest")
     group = (first.join(linked, "print", "left")
-             .select("print", F.coalesce("root", "print").alias("group"),
+             .select("print", "copies", F.coalesce("root", "print").alias("group"),
                      F.when(F.col("root").isNull(), F.col("first")).otherwise(
-                         F.col("lowest")).alias("component_id")))
-    return rows.join(group, "print", "left").select(
+                         F.col("lowest")).alias("component_id")).checkpoint())
+    return T.look_up(rows, group, "print").select(
         "doc_id", "text_hash", "print", "group", "component_id")
 
 

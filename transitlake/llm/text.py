@@ -18,6 +18,10 @@ SPACE = b" \t\n\x0b\x0c\r"
 #: Bytes of text that a task turns into arrays at once.
 SLICE_BYTES = 1 << 20
 
+#: Tables of up to this many narrow rows are broadcast whole.
+MAX_LOOKUP_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
 
 class Words(NamedTuple):
     """The words of several texts, in order, and the text that each belongs to."""
@@ -44,6 +48,24 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, limit: int = MAX_LOOKUP_ROWS,
+            hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
+    """Left join of ``rows`` to a stored ``table`` of one row a key, however uneven the keys.
+
+    The table's column ``copies`` counts the rows with the key and is left out of the
+    result. A table beyond ``limit`` rows is joined by a shuffle, but for keys that hold over
+    one in ``hot_keys`` of all copies: there can't be more than ``hot_keys`` of those, so they
+    are broadcast and their rows stay where they are.
+    """
+    n_keys, copies = table.agg(F.count("*"), F.sum("copies")).first()
+    if n_keys <= limit:
+        return rows.join(F.broadcast(table.drop("copies")), key, "left")
+    is_hot = F.col("copies") * hot_keys > copies
+    hot, rest = table.where(is_hot).drop("copies"), table.where(~is_hot).drop("copies")
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(rest, key, "left"))
+
+
 def texts_of(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """One plain string array with 64-bit offsets, nulls as empty texts."""
     if isinstance(column, pa.ChunkedArray):

@@ -24,7 +24,6 @@ SEGMENT_BYTES = 8192
 CHUNK_BYTES = 4096
 #: With segments of SEGMENT_BYTES, a file holds at most about 64 MB.
 FILE_RECORDS = 8000
-MAX_BROADCAST_ROWS = 1_000_000
 
 _HTTP = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
          b"Transfer-Encoding: chunked\r\n\r\n")
@@ -108,9 +107,8 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     date = dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.sha1(F.coalesce("html", F.lit("")))
     repeated = (pages.groupBy(payload.alias("payload"))
-                .agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("payload", "first").checkpoint())
-    repeated = T.broadcast_if_small(repeated, repeated.count(), MAX_BROADCAST_ROWS)
+                .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+                .where("copies > 1").checkpoint())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,8 +121,7 @@ def write_archive(pages: DataFrame, folder: str) -> None:
                     yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["record"])
                     held, size = [], 0
 
-    (pages.select("page_id", "url", "html", payload.alias("payload"))
-     .join(repeated, "payload", "left")
+    (T.look_up(pages.select("page_id", "url", "html", payload.alias("payload")), repeated, "payload")
      .select("page_id", "url", "html", "first", F.monotonically_increasing_id().alias("row"))
      .mapInArrow(build, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
@@ -224,9 +221,11 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_archive(spark, folder).select(
         "page_id", "type", "refers_to", F.col("digest").alias("stated"),
         F.octet_length("payload").cast("long").alias("size"), digest("payload").alias("digest")).checkpoint()
-    responses = (pages.where("type = 'response'").groupBy("digest")
-                 .agg(F.max("size").alias("of_size")).withColumnRenamed("digest", "of"))
-    return (pages.join(responses, pages["stated"] == responses["of"], "left")
+    pages = pages.withColumn("of", F.coalesce("digest", "stated"))
+    payloads = (pages.groupBy("of").agg(F.max("size").alias("of_size"), F.count("*").alias("copies"))
+                .checkpoint())
+    known = F.when(F.col("of_size").isNotNull(), F.col("of"))
+    return (T.look_up(pages, payloads, "of")
             .select("page_id", F.coalesce("size", "of_size").alias("payload_bytes"),
-                    F.coalesce("digest", "of").alias("payload_digest"),
+                    F.coalesce("digest", known).alias("payload_digest"),
                     F.col("type").alias("record_type"), "refers_to"))
