@@ -22,6 +22,7 @@ from transitlake.operators import (
     marts,
     profiles,
     quality,
+    repairs,
     schedule,
     stops,
     topk,
@@ -495,6 +496,28 @@ def roll_back_silver_job(spark, folder):
     return read_silver(spark, paths.silver)
 
 
+def withdraw_batch_job(spark, folder):
+    """Build every layer, take the ingest date with the most rows back out, list what Silver loses."""
+    b = bronze(spark, folder)
+    largest = b.groupBy(S.INGEST_DATE).count().orderBy(F.desc("count"), F.desc(S.INGEST_DATE)).first()
+    if largest is None:
+        return changes.withdrawal_changes(conform_schema(b), None)
+    paths = layers.TablePaths(fresh_root(spark, "withdraw"))
+    layers.land_bronze(spark, b, paths)
+    layers.build_silver(spark, layers.trusted_bronze(spark, paths), paths)
+    layers.silver_to_gold(spark, read_silver(spark, paths.silver), paths)
+    return layers.withdraw_ingest_date(spark, paths, largest[0])
+
+
+def ingest_day_gate_job(spark, folder):
+    """Publish Gold without suspicious days of ingests; return every day with its verdict."""
+    return layers.publish_gated_gold(spark, bronze(spark, folder), layers.TablePaths(fresh_root(spark, "gate")))
+
+
+def recover_rejected_fixes_job(spark, folder):
+    return repairs.recover_rejected_fixes(bronze(spark, folder))
+
+
 # --- streams ------------------------------------------------------------------------------
 
 

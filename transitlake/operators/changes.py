@@ -1,4 +1,4 @@
-"""What changed in the published data: rows of Silver between two dates, cells that slowed down."""
+"""What changes in the published data: between two dates, without one day of ingests, in slower cells."""
 
 from __future__ import annotations
 
@@ -34,6 +34,27 @@ def silver_change_feed(typed: DataFrame, since, until, rules: Rules = DEFAULT_RU
             .select("change", "old_record_id", *S.SILVER_COLUMNS))
 
 
+def withdrawal_changes(typed: DataFrame, ingest_date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What Silver loses when the rows landed on ``ingest_date`` are taken out of it.
+
+    One row per fix key whose kept copy landed on that date: ``replace`` names the copy that takes
+    its place, ``delete`` has none and leaves the other columns NULL.  One aggregation finds both
+    copies, so a key landed over and over is combined before the shuffle.
+    """
+    taken = F.col(S.INGEST_DATE).eqNullSafe(F.lit(ingest_date).cast("date"))
+    payload = [c for c in S.TYPED_COLUMNS if c not in (*S.FIX_KEY, S.INGEST_DATE, S.INGEST_TIME, S.RECORD_ID)]
+    kept = (valid_rows(typed, rules).groupBy(*S.FIX_KEY)
+            .agg(F.max(F.struct(S.INGEST_TIME, S.RECORD_ID, taken.alias("taken"))).alias("old"),
+                 F.max(F.when(~taken, F.struct(S.INGEST_TIME, S.RECORD_ID, *payload))).alias("new")))
+    old_id, new_id = F.col("old")[S.RECORD_ID], F.col("new")[S.RECORD_ID]
+    columns = [c for c in S.SILVER_COLUMNS if c not in (*S.FIX_KEY, S.FIX_DAY)]
+    return (kept.where(F.col("old")["taken"] & ~old_id.eqNullSafe(new_id))
+            .select(F.when(F.col("new").isNull(), "delete").otherwise("replace").alias("change"),
+                    old_id.alias("old_record_id"), *S.FIX_KEY, *[F.col("new")[c].alias(c) for c in columns],
+                    day_key(S.FIX_TIME).alias(S.FIX_DAY))
+            .select("change", "old_record_id", *S.SILVER_COLUMNS))
+
+
 def zone_speed_drop(silver: DataFrame, drop: float = 0.3, min_fixes: int = 20,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Cell-days whose mean speed lies ``drop`` or more below the cell's usual level.
@@ -61,11 +82,15 @@ def zone_speed_drop(silver: DataFrame, drop: float = 0.3, min_fixes: int = 20,
 
 # Check SQL (DuckDB dialect): two whole builds of Silver compared, and every fix beside its own usual level.
 
-def _silver_as_of(date: str) -> str:
-    return (f"(WITH {TYPED_CTE.replace('FROM bronze_positions', f'FROM bronze_positions WHERE ingest_date <= {date}')},"
+def _silver_where(landed: str) -> str:
+    return (f"(WITH {TYPED_CTE.replace('FROM bronze_positions', f'FROM bronze_positions WHERE {landed}')},"
             f"\n{SILVER_CHAIN} SELECT * FROM silver)")
 
 
+def _silver_as_of(date: str) -> str:
+    return _silver_where(f"ingest_date <= {date}")
+
+
 _LATEST = "(SELECT max(ingest_date) FROM bronze_positions)"
 
 SILVER_CHANGE_FEED_SQL = f"""SELECT CASE WHEN o.record_id IS NULL THEN 'insert' ELSE 'update' END AS change,
@@ -74,6 +99,17 @@ FROM {_silver_as_of(_LATEST)} n
 LEFT JOIN {_silver_as_of(_LATEST + ' - 7')} o USING (id_veiculo, timestamp_posicao)
 WHERE o.record_id IS DISTINCT FROM n.record_id"""
 
+_LARGEST = ("(SELECT ingest_date FROM bronze_positions GROUP BY ingest_date "
+            "ORDER BY count(*) DESC, ingest_date DESC LIMIT 1)")
+
+WITHDRAW_BATCH_SQL = f"""SELECT CASE WHEN n.record_id IS NULL THEN 'delete' ELSE 'replace' END AS change,
+  o.record_id AS old_record_id, n.record_id, o.id_veiculo, o.timestamp_posicao,
+  n.latitude, n.longitude, n.velocidade, n.direcao, n.id_linha, n.nome_linha, n.data_ingestao, o.data_posicao
+FROM {_silver_where('true')} o
+LEFT JOIN {_silver_where(f'ingest_date <> {_LARGEST}')} n
+  ON n.id_veiculo = o.id_veiculo AND n.timestamp_posicao = o.timestamp_posicao
+WHERE o.record_id IS DISTINCT FROM n.record_id"""
+
 SILVER_AS_OF_90_DAYS_AGO_SQL = f"SELECT * FROM {_silver_as_of(_LATEST + ' - 90')}"
 
 ZONE_SPEED_DROP_SQL = CELLS_WITH + f""", h AS (

@@ -35,7 +35,8 @@ from pyspark.sql import types as T
 from transitlake import schema as S
 from transitlake.operators import marts
 from transitlake.operators.conform import conform_schema
-from transitlake.operators.profiles import touched_days
+from transitlake.operators.changes import withdrawal_changes
+from transitlake.operators.profiles import ingest_day_gate, touched_days
 from transitlake.operators.marts import CELLS_WITH, VEHICLE_DAILY_STATS_SQL
 from transitlake.operators.quality import (
     FUNNEL_TAIL,
@@ -137,7 +138,7 @@ def _landing_facts(known: dict, landed: DataFrame) -> dict:
     for date, _, found in rows:
         days.setdefault(str(date), set()).update(found)
     ids = [known.get("last_id"), *(top for _, top, _ in rows)]
-    return {"last_id": max((i for i in ids if i is not None), default=None),
+    return {**known, "last_id": max((i for i in ids if i is not None), default=None),
             "fix_days": {d: sorted(v) for d, v in days.items()}}
 
 
@@ -146,11 +147,24 @@ def land_bronze(spark: SparkSession, batch: DataFrame, paths: TablePaths) -> Non
     versions.append(batch.select(*S.BRONZE_COLUMNS), paths.bronze, (S.INGEST_DATE,), _landing_facts)
 
 
-def bronze_of_days(spark: SparkSession, paths: TablePaths, days: Iterable[str]) -> DataFrame:
-    """Landed rows of the ingest dates on which fixes of the given days landed."""
+def trusted_bronze(spark: SparkSession, paths: TablePaths) -> DataFrame:
+    """All landed rows but those of withdrawn ingest dates."""
+    withdrawn = versions.load(spark, paths.bronze).notes.get("withdrawn", [])
+    rows = read_bronze(spark, paths.bronze)
+    return rows.where(~F.col(S.INGEST_DATE).isin([_dt.date.fromisoformat(d) for d in withdrawn])) if withdrawn else rows
+
+
+def bronze_of_days(spark: SparkSession, paths: TablePaths, days: Iterable[str],
+                   also: str | None = None) -> DataFrame:
+    """Landed rows of the ingest dates on which fixes of the given days landed.
+
+    Withdrawn dates are left out, except ``also``.
+    """
     days = set(days)
-    held = versions.load(spark, paths.bronze).notes.get("fix_days", {})
-    dates = [_dt.date.fromisoformat(d) for d, found in held.items() if not days.isdisjoint(found)]
+    notes = versions.load(spark, paths.bronze).notes
+    out = set(notes.get("withdrawn", [])) - {also}
+    dates = [_dt.date.fromisoformat(d) for d, found in notes.get("fix_days", {}).items()
+             if d not in out and not days.isdisjoint(found)]
     return read_bronze(spark, paths.bronze).where(F.col(S.INGEST_DATE).isin(dates))
 
 
@@ -515,7 +529,48 @@ def daily_run(spark: SparkSession, pages: DataFrame, paths: TablePaths,
     silver_to_gold(spark, read_silver(spark, paths.silver), paths, rules)
     if strict and report.failed:
         raise IncompleteFeed(f"{report.missing_requests} feed requests got no usable answer")
-    return funnel_rows(spark, conform_schema(read_bronze(spark, paths.bronze), rules), rules)
+    return funnel_rows(spark, conform_schema(trusted_bronze(spark, paths), rules), rules)
+
+
+# --- Faulty ingests -----------------------------------------------------------------------
+
+
+def withdraw_ingest_date(spark: SparkSession, paths: TablePaths, ingest_date: _dt.date,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Take what landed on one date out of Silver, the rejects and Gold; list what Silver loses.
+
+    Bronze keeps the rows and notes the date as withdrawn first, so every later refresh leaves it
+    out, and running this again after a stop finishes the work.  Rows that land on a withdrawn date
+    later stay out too.  Only ingest dates that share fix days with this one are read.
+    """
+    date = str(ingest_date)
+    notes = versions.load(spark, paths.bronze).notes
+    withdrawn = {*notes.get("withdrawn", []), date}
+    versions.set_notes(spark, paths.bronze, {**notes, "withdrawn": sorted(withdrawn)})
+    days = notes.get("fix_days", {}).get(date, [])
+    refresh_stored_days(spark, paths, ingest_date, rules)
+    refresh_gold_touched_days(spark, paths, days, rules)
+    concerned = conform_schema(bronze_of_days(spark, paths, days, also=date), rules)
+    return withdrawal_changes(concerned.where(day_key(S.FIX_TIME).isin(days)), ingest_date, rules)
+
+
+def publish_gated_gold(spark: SparkSession, bronze: DataFrame, paths: TablePaths,
+                       rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Build Gold without the rows landed on held days; return the days with their verdicts.
+
+    Silver stays as it is: Gold comes from a copy without those days, stored beside it.
+    """
+    typed = conform_schema(bronze, rules)
+    gate = ingest_day_gate(typed, rules)
+    folder = f"{paths.root}/gate/{uuid.uuid4().hex}"
+    gate.coalesce(1).write.parquet(f"{folder}/days")
+    gate = spark.read.schema(gate.schema).parquet(f"{folder}/days")
+    held = [r[0] for r in gate.where("held").select(S.INGEST_DATE).collect()]
+    passed = typed.where(~F.col(S.INGEST_DATE).isin(held)) if held else typed
+    silver = silver_from_typed(passed, rules)
+    silver.write.parquet(f"{folder}/silver")
+    silver_to_gold(spark, spark.read.schema(silver.schema).parquet(f"{folder}/silver"), paths, rules)
+    return gate
 
 
 # --- Going back ---------------------------------------------------------------------------

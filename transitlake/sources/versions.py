@@ -137,6 +137,12 @@ def append(df: DataFrame, root: str, partition_by: Sequence[str] = (),
     return _publish(df, root, before.writes, new, before, notes)
 
 
+def set_notes(spark: SparkSession, root: str, notes: dict) -> Version:
+    """Publish the same rows with other notes."""
+    now = load(spark, root)
+    return _switch(spark, root, replace(now, number=now.number + 1, notes=notes))
+
+
 def go_to(spark: SparkSession, root: str, number: int) -> Version:
     """Publish an earlier (or later) version's rows again as the newest version."""
     newest = max(version_numbers(spark, root))
