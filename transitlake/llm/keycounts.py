@@ -4,14 +4,20 @@ A block of documents names each of its keys once, with its own count. The keys t
 sorted and packed, cut by key range into parts. A part adds up its keys over all blocks
 and sends every block the totals in the order in which it asked. A key thus reaches a
 part at most once a block, however often it occurs.
+
+Blocks times parts would grow with the square of the corpus. Beyond ``MAX_PARTS`` parts, blocks
+therefore ask in teams: a team merges its blocks' keys of one wide part, asks the finer parts
+within it, and hands the totals on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +26,8 @@ from pyspark.sql import functions as F
 KEY_BITS = 57
 PART_TEXT_BYTES = 12 << 20
 MAX_PARTS = 2048
+_ASKED = "block long, part int, keys binary, counts binary"
+_ANSWER = "block long, part int, totals binary"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -53,40 +61,90 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ keys >> np.uint64(31)
 
 
-def parts_for(text_bytes: int) -> int:
-    """Parts that hold about as many keys each, whatever the corpus, up to MAX_PARTS."""
-    return min(MAX_PARTS, 8 + text_bytes // PART_TEXT_BYTES)
+@dataclass(frozen=True)
+class Parts:
+    """Equal key ranges that blocks ask, each cut into ``deep`` finer ones that do the counting."""
+
+    wide: int
+    deep: int = 1
+
+
+def parts_for(text_bytes: int) -> Parts:
+    """Parts that hold about as many keys each, whatever the corpus."""
+    wanted = 8 + text_bytes // PART_TEXT_BYTES
+    deep = -(-wanted // MAX_PARTS)
+    return Parts(-(-wanted // deep), deep)
 
 
-def ask(keys: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes]]:
+def _cut(keys: np.ndarray, counts: np.ndarray, first: int, last: int,
+         parts: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """``part, keys, counts`` of sorted distinct keys that lie in parts ``first`` to ``last - 1``."""
+    at = np.searchsorted(keys, np.array([(i << KEY_BITS) // parts for i in range(first, last + 1)], np.int64))
+    for i in np.flatnonzero(np.diff(at)):
+        some = slice(at[i], at[i + 1])
+        yield first + int(i), pack_keys(keys[some]), pack(counts[some])
+
+
+def ask(keys: np.ndarray, counts: np.ndarray, parts: Parts) -> Iterator[tuple[int, bytes, bytes]]:
     """``part, keys, counts`` of a block's sorted distinct keys."""
-    edges = [(i << KEY_BITS) // parts for i in range(parts + 1)]
-    at = np.searchsorted(keys, np.array(edges, np.int64))
-    for part in np.flatnonzero(np.diff(at)):
-        some = slice(at[part], at[part + 1])
-        yield int(part), pack_keys(keys[some]), pack(counts[some])
+    return _cut(keys, counts, 0, parts.wide, parts.wide)
 
 
-def totals(asked: DataFrame) -> DataFrame:
-    """``block, part, totals`` for rows of ``block, part, keys, counts``.
+def _add_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of all rows, their counts, and each row's places among them."""
+    keys = [unpack_keys(k) for k in table["keys"].to_pylist()]
+    whole, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([unpack(c) for c in table["counts"].to_pylist()])
+    total = np.bincount(at, counts, minlength=len(whole)).astype(np.int64)
+    return whole, total, np.split(at, np.cumsum([len(k) for k in keys])[:-1])
 
-    A row with a null block tells, for each part, how many of its even keys have a total.
-    """
+
+def _totals(asked: DataFrame) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
-        keys = [unpack_keys(k) for k in table["keys"].to_pylist()]
-        whole, at = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([unpack(c) for c in table["counts"].to_pylist()])
-        total = np.bincount(at, counts, minlength=len(whole)).astype(np.int64)
-        ends = np.cumsum([len(k) for k in keys])
-        answers = [pack(total[a]) for a in np.split(at, ends[:-1])]
+        whole, total, places = _add_up(table)
+        answers = [pack(total[at]) for at in places]
         even = int(((whole % 2 == 0) & (total > 0)).sum())
         part = table["part"][0].as_py()
         return pa.table({"block": pa.array([*table["block"].to_pylist(), None], pa.int64()),
-                         "part": pa.array([part] * (len(keys) + 1), pa.int32()),
+                         "part": pa.array([part] * (len(places) + 1), pa.int32()),
                          "totals": pa.array([*answers, pack(np.array([even]))], pa.binary())})
 
-    return (asked.select("block", F.col("part").cast("int").alias("part"), "keys", "counts")
-            .groupBy("part").applyInArrow(count, "block long, part int, totals binary"))
+    return asked.groupBy("part").applyInArrow(count, _ANSWER)
+
+
+def totals(asked: DataFrame, parts: Parts) -> DataFrame:
+    """``block, part, totals`` for rows of ``block, part, keys, counts``.
+
+    A row with a null block tells, for each part, how many of its even keys have a total.
+    """
+    asked = asked.select("block", F.col("part").cast("int").alias("part"), "keys", "counts")
+    if parts.deep == 1:
+        return _totals(asked)
+    team = F.col("part").cast("long") * parts.deep + F.pmod(F.xxhash64("block"), F.lit(parts.deep))
+    asked = asked.withColumn("team", team).checkpoint()
+
+    def merge(table: pa.Table) -> pa.Table:
+        whole, total, _ = _add_up(table)
+        first = table["part"][0].as_py() * parts.deep
+        cut = list(_cut(whole, total, first, first + parts.deep, parts.wide * parts.deep))
+        return pa.table({"block": pa.array([table["team"][0].as_py()] * len(cut), pa.int64()),
+                         "part": pa.array([c[0] for c in cut], pa.int32()),
+                         "keys": pa.array([c[1] for c in cut], pa.binary()),
+                         "counts": pa.array([c[2] for c in cut], pa.binary())})
+
+    def hand_on(table: pa.Table) -> pa.Table:
+        own = table.filter(pc.is_valid(table["keys"]))
+        whole, _, places = _add_up(own)
+        total = answer(table.filter(pc.is_valid(table["totals"])))
+        if len(total) != len(whole):
+            raise ValueError("a team's counts don't fit its keys")
+        return pa.table({"block": own["block"], "part": own["part"],
+                         "totals": pa.array([pack(total[at]) for at in places], pa.binary())})
+
+    found = _totals(asked.groupBy("team").applyInArrow(merge, _ASKED)).checkpoint()
+    of_teams = found.where("block IS NOT NULL").withColumnRenamed("block", "team")
+    return (asked.unionByName(of_teams, allowMissingColumns=True).groupBy("team").applyInArrow(hand_on, _ANSWER)
+            .unionByName(found.where("block IS NULL")))
 
 
 def answer(table: pa.Table) -> np.ndarray:

@@ -98,7 +98,7 @@ class _Block:
         self.keys, self.where = np.unique(np.concatenate([self.words, pairs]), return_inverse=True)
 
 
-def _ask(parts: int):
+def _ask(parts: K.Parts):
     """Each block's keys, with their counts in its training texts."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +171,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     size = docs.agg(F.sum(T.byte_count(docs["text"]))).first()[0] or 0
     rows = docs.select("doc_id", "text", held_out.alias("held_out"))
     blocks = rows.mapInArrow(_blocks, _BLOCK).checkpoint()
-    totals = K.totals(blocks.mapInArrow(_ask(K.parts_for(size)), _ASKED)).checkpoint()
+    parts = K.parts_for(size)
+    totals = K.totals(blocks.mapInArrow(_ask(parts), _ASKED), parts).checkpoint()
     each = blocks.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("text"))
     n_train = each.where("NOT text.held_out").agg(F.sum("text.sizes")).first()[0] or 0
     n_words = sum(int(K.unpack(r[0])[0]) for r in

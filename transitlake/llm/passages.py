@@ -150,7 +150,7 @@ def _block_row(block: int, data: np.ndarray, ids: list, sizes: np.ndarray, **mor
     return {"block": block, "texts": texts, "doc_ids": ids, "sizes": sizes.tolist()} | more
 
 
-def _asked(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> list[dict]:
+def _asked(block: int, keys: np.ndarray, counts: np.ndarray, parts: K.Parts) -> list[dict]:
     return [{"block": block, "part": part, "keys": some, "counts": n}
             for part, some, n in K.ask(keys, counts, parts)]
 
@@ -172,7 +172,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block += 1
 
 
-def _ask_anchors(parts: int, length: int):
+def _ask_anchors(parts: K.Parts, length: int):
     """The keys of each block's anchors and runs."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +190,7 @@ def _split(table: pa.Table) -> tuple[dict, np.ndarray]:
     return own, K.answer(table.filter(pc.is_valid(table["totals"])))
 
 
-def _settle(parts: int, length: int):
+def _settle(parts: K.Parts, length: int):
     """Settle the runs that are equal at their anchor, and ask for the other windows.
 
     Texts without other windows are done; only the rest go on.
@@ -255,7 +255,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     row, result = from_arrow_schema(_ROW), from_arrow_schema(_RESULT)
 
     def with_totals(blocks: DataFrame, asked: DataFrame) -> DataFrame:
-        totals = K.totals(asked).where("block IS NOT NULL")
+        totals = K.totals(asked, parts).where("block IS NOT NULL")
         return blocks.unionByName(totals, allowMissingColumns=True).groupBy("block")
 
     blocks = docs.select("doc_id", "text").mapInArrow(_blocks, row).checkpoint()
