@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -136,6 +137,32 @@ def test_near_duplicate_groups(docs, plain):
     assert kept.columns == docs.columns and kept.count() == len(set(root))
 
 
+def test_crowded_anchors_lose_no_link(spark, monkeypatch):
+    rng = random.Random(4)
+    # Many fingerprints that differ in few bits, so that they share anchors, and some far away.
+    near = {0x5DEECE66D1234567 ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) ^ (1 << rng.randrange(40, 64))
+            for _ in range(400)}
+    marks = sorted(near | {rng.getrandbits(64) for _ in range(100)})
+    prints = spark.createDataFrame([(m - (m >> 63 << 64),) for m in marks], "print long").repartition(4).persist()
+
+    def groups(links):
+        root = {m: m for m in marks}
+        moved = True
+        while moved:
+            moved = False
+            for a, b in links:
+                low = min(root[a], root[b])
+                moved |= (root[a], root[b]) != (low, low)
+                root[a] = root[b] = low
+        return root
+
+    want = groups([(a, b) for a in marks for b in marks if a < b and (a ^ b).bit_count() <= 2])
+    for most in (10_000, 50, 0):
+        monkeypatch.setattr(simhash, "CROWDED", most)
+        links = [(r.a % 2 ** 64, r.b % 2 ** 64) for r in simhash.near_links(prints).collect()]
+        assert groups(links) == want
+
+
 def test_uneven_keys_are_looked_up_alike_by_any_join(spark):
     rows = spark.range(300).select("id", F.when(F.col("id") < 200, 0).when(
         F.col("id") < 290, F.col("id")).alias("key")).persist()
@@ -158,6 +185,36 @@ def test_leaks_survive_two_replaced_words(spark):
     assert {r.doc_id for r in decontamination.keep_clean(df, items).collect()} == {3, 4, 5, 6}
 
 
+def test_leaks_equal_a_plain_comparison(spark):
+    rng = random.Random(8)
+    items = [[rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(n)] for n in (11, 14, 30, 8, 0)]
+    texts = []
+    for i in range(60):
+        words = list(rng.choice(items))
+        for _ in range(rng.randint(0, 5)):
+            if words:
+                words[rng.randrange(len(words))] = "other"
+        texts.append([*(rng.choice("abc") for _ in range(rng.randint(0, 9))), *words, "end"])
+    span, margin = decontamination.SPAN, decontamination.MARGIN
+
+    def most_equal(text, item):
+        best = 0
+        for i in range(len(text) - span + 1):
+            for j in range(len(item) - span + 1):
+                if any(all(text[i + k] == item[j + k] for k, c in enumerate(mask) if c == "1")
+                       for mask in decontamination.MASKS):
+                    best = max(best, sum(text[i + k] == item[j + k] for k in range(-margin, span + margin)
+                                         if 0 <= i + k < len(text) and 0 <= j + k < len(item)))
+        return best
+
+    want = {(i, n, most_equal(t, item)) for i, t in enumerate(texts) for n, item in enumerate(items)
+            if most_equal(t, item) >= max(1, min(12, math.ceil(0.8 * len(item))))}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(items)], "item_id long, text string")
+    found = decontamination.overlaps(docs, bench).collect()
+    assert len(want) > 10 and {(r.doc_id, r.item_id, r.equal_words) for r in found} == want
+
+
 def test_mix_meets_targets(docs):
     mix = mixing.mix_sources(docs, n_shards=3).select("row.source", "size", "source_size", "target", "draws")
     by_source = mix.groupBy("source").agg(
@@ -227,7 +284,6 @@ def test_scores_count_training_tokens(docs, plain):
 
 
 def test_severity_follows_three_grades(spark):
-    import random
     rng = random.Random(2)
     rows = [(i, i % 3, R.words(rng, 30) + " bad" * (i % 3 > 0) + " worst" * (i % 3 > 1)) for i in range(300)]
     df = spark.createDataFrame(rows, "doc_id long, grade int, text string")

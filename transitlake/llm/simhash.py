@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,13 @@ from transitlake.plans.workspace import shared_dir
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
+#: Most fingerprints of one anchor that are compared pairwise in one task.
+CROWDED = 10_000
 
 #: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1 generates the Golay code.
 _GENERATOR, _BLOCK, _RADIUS = 0b101011100011, 23, 3
 
+
 def _fingerprints(texts: pa.Array, size: int) -> pa.Array:
     words = T.split_words(pc.ascii_lower(texts))
     n = len(words.doc)
@@ -147,23 +150,42 @@ def links_at_anchors(anchors: np.ndarray, prints: np.ndarray, max_bits: int
     return prints[linked], prints[forest.root[linked]]
 
 
-def _compare(max_bits: int):
-    """Compare fingerprints anchor by anchor over batches sorted by anchor."""
+def _compare(max_bits: int, most: int | None):
+    """Compare fingerprints anchor by anchor over batches sorted by anchor.
+
+    Anchors with more than ``most`` fingerprints are passed on as they come, in ``crowded``.
+    """
     def links(anchors: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         a, b = links_at_anchors(anchors, prints.view(np.uint64), max_bits)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
+                                           pa.nulls(len(a), pa.int64())], ["a", "b", "crowded"])
+
+    def set_aside(anchors: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(prints), pa.nulls(len(prints), pa.int64()),
+                                           pa.array(anchors)], ["a", "b", "crowded"])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = prints = np.zeros(0, np.int64)
+        full = None
         for batch in batches:
-            anchors = np.concatenate([anchors, batch["anchor"].to_numpy()])
-            prints = np.concatenate([prints, batch["print"].to_numpy()])
+            new, of_new = batch["anchor"].to_numpy(), batch["print"].to_numpy()
+            if full is not None:
+                more = np.searchsorted(new, full, side="right")
+                yield set_aside(new[:more], of_new[:more])
+                new, of_new = new[more:], of_new[more:]
+            if not len(new):
+                continue
+            full = None
+            anchors, prints = np.concatenate([anchors, new]), np.concatenate([prints, of_new])
             # The last anchor may go on in the next batch.
-            done = np.searchsorted(anchors, anchors[-1]) if len(anchors) else 0
+            done = np.searchsorted(anchors, anchors[-1])
             if done:
                 yield links(anchors[:done], prints[:done])
                 anchors, prints = anchors[done:], prints[done:]
+            if most is not None and len(anchors) > most:
+                yield set_aside(anchors, prints)
+                full = anchors[0]
+                anchors = prints = np.zeros(0, np.int64)
         yield links(anchors, prints)
 
     return of
@@ -173,7 +195,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints within ``max_bits``.
 
     ``prints`` has a column ``print``. Links that follow from others at the same
-    anchor are left out; every chain of near fingerprints stays connected.
+    anchor are left out; every chain of near fingerprints stays connected. Fingerprints at
+    an anchor with over ``CROWDED`` of them are spread over tasks by their equal pieces.
     """
     @F.arrow_udf("array<long>")
     def anchors(part: pa.Array) -> pa.Array:
@@ -182,9 +205,18 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         offsets = np.searchsorted(at[order], np.arange(len(part) + 1))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(near[order]))
 
-    copies = prints.select("print", F.explode(anchors("print")).alias("anchor"))
-    return (copies.repartition("anchor").sortWithinPartitions("anchor", "print")
-            .mapInArrow(_compare(max_bits), "a long, b long").distinct())
+    def compared(copies: DataFrame, most: int | None) -> DataFrame:
+        return (copies.repartition("anchor").sortWithinPartitions("anchor", "print")
+                .mapInArrow(_compare(max_bits, most), "a long, b long, crowded long"))
+
+    found = compared(prints.select("print", F.explode(anchors("print")).alias("anchor")), CROWDED).checkpoint()
+    # Of max_bits + 1 pieces of two near fingerprints, at least one is equal.
+    cuts = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
+    pieces = F.array(*[F.xxhash64("crowded", F.lit(a), F.shiftrightunsigned(F.shiftleft("a", 64 - b), 64 - b + a))
+                       for a, b in pairwise(cuts)])
+    crowded = found.where("crowded IS NOT NULL").select(F.col("a").alias("print"), F.explode(pieces).alias("anchor"))
+    return (found.where("crowded IS NULL").unionByName(compared(crowded, None))
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
