@@ -89,6 +89,15 @@ def test_page_stream_lands_each_record_once(spark):
     assert page_stream.read_landing(spark, f"{root}/landing").count() == 12
 
 
+def test_pages_with_large_ids_land_with_ids_of_their_own(spark):
+    root = tempfile.mkdtemp(prefix="large-ids-")
+    pages = _pages(spark).withColumn("page_id", F.col("page_id") + 99_000_000_000)
+    page_stream.stream_pages(spark, pages, f"{root}/spool", f"{root}/landing", f"{root}/ckpt",
+                             first_id=100, rounds=2)
+    ids = [r[0] for r in page_stream.read_landing(spark, f"{root}/landing").select(S.RECORD_ID).collect()]
+    assert len(ids) == len(set(ids)) == 12 and min(ids) == 100
+
+
 def test_rounds_are_spread_over_tasks_and_land_in_fetch_order(spark):
     root = tempfile.mkdtemp(prefix="rounds-")
     pages = _pages(spark).where("http_status = 200").repartition(4, "page_id")
