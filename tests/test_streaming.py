@@ -149,3 +149,16 @@ def test_pages_without_a_fetch_time_are_spooled(spark):
     pages = _pages(spark).withColumn("fetched_at", F.expr("if(page_id = 2, null, fetched_at)"))
     page_stream.spool_pages(spark, pages, f"{root}/spool", rounds=3)
     assert spark.read.option("recursiveFileLookup", True).parquet(f"{root}/spool").count() == 5
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_days_are_merged_with_one_shuffle(spark, parts):
+    typed = conform_schema(bronze_rows(spark, ROWS))
+    valid = quality.valid_rows(typed).withColumn(S.FIX_DAY, F.date_format(S.FIX_TIME, "yyyy-MM-dd")).select(
+        *S.SILVER_COLUMNS)
+    merged = quality.latest_copy_by_day(valid, parts)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange") == 1
+    tasks = merged.select(S.FIX_DAY, F.spark_partition_id()).distinct().groupBy(S.FIX_DAY).count()
+    assert tasks.where(F.col("count") > parts).isEmpty()
+    assert multiset(merged.collect()) == multiset(quality.silver_from_typed(typed).collect())

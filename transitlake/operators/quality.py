@@ -28,6 +28,7 @@ from transitlake.rules import DEFAULT_RULES, Rules
 # Helper column names that cannot collide with feed fields.
 _RANK = "__transitlake_rank"
 _PRE = "__transitlake_prestatus"
+_PART = "__transitlake_part"
 
 
 def has_required(df_cols: Sequence[str] | None = None) -> Column:
@@ -104,6 +105,16 @@ def latest_copy(df: DataFrame, keys: Sequence[str] = S.FIX_KEY) -> DataFrame:
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
+def latest_copy_by_day(silver: DataFrame, parts_per_day: int = 1) -> DataFrame:
+    """As :func:`latest_copy` for rows with their fix day, each day left in ``parts_per_day`` parts.
+
+    Copies of a fix share its day, so rows move once, and a day can be written as it lies.
+    """
+    part = F.pmod(F.hash(*S.FIX_KEY), F.lit(parts_per_day))
+    dealt = silver.withColumn(_PART, part).repartition(S.FIX_DAY, _PART)
+    return latest_copy(dealt, (S.FIX_DAY, _PART, *S.FIX_KEY)).drop(_PART)
+
+
 def with_prestatus(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return typed.withColumn(_PRE, precheck_status(rules))
 

@@ -81,12 +81,15 @@ def _switch(spark: SparkSession, root: str, version: Version) -> Version:
     return version
 
 
-def _stored(df: DataFrame, root: str, partition_by: Sequence[str]) -> Write:
-    """Write rows into a new folder, each partition as a few well-sized files."""
+def _stored(df: DataFrame, root: str, partition_by: Sequence[str], as_dealt: bool = False) -> Write:
+    """Write rows into a new folder, each partition as a few well-sized files.
+
+    ``as_dealt`` leaves rows in their tasks, for frames that have each partition in a few already.
+    """
     folder = f"write=w{uuid.uuid4().hex}"
     path = f"{root}/data/{folder}"
     if partition_by:
-        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+        (df if as_dealt else df.hint("rebalance", *partition_by)).write.partitionBy(*partition_by).parquet(path)
     else:
         df.write.parquet(path)
     return Write(folder, tuple(fs.partitions(df.sparkSession, path, len(partition_by))))
@@ -113,13 +116,13 @@ def replace_table(df: DataFrame, root: str, partition_by: Sequence[str] = (),
 
 
 def replace_parts(df: DataFrame, root: str, partition_by: Sequence[str], emptied: Iterable[str] = (),
-                  notes: dict | None = None) -> Version:
+                  notes: dict | None = None, as_dealt: bool = False) -> Version:
     """Replace the partitions that rows of ``df`` fall in, and drop the ``emptied`` ones.
 
     Files of other partitions stay as they are.
     """
     before = load(df.sparkSession, root)
-    new = _stored(df, root, partition_by)
+    new = _stored(df, root, partition_by, as_dealt)
     return _publish(df, root, _without(before.writes, {*new.parts, *emptied}), new, before, notes)
 
 

@@ -29,13 +29,13 @@ from pyspark.sql import types as T
 from transitlake import schema as S
 from transitlake.functions.geo import cell_index, cell_label
 from transitlake.functions.measures import exact_mean
+from transitlake.functions.parsing import day_key
 from transitlake.operators import marts
 from transitlake.operators.conform import conform_schema
 from transitlake.operators.quality import (
     duck_mean,
-    latest_copy,
+    latest_copy_by_day,
     precheck_status,
-    silver_from_typed,
     status_counts_frame,
 )
 from transitlake.plans import layers
@@ -46,6 +46,8 @@ from transitlake.sources.tables import read_silver, read_table
 
 BATCH = "stream_batch"
 WINDOW_TABLE = "speed_by_zone_window"
+#: A day with more new rows than this is merged in several tasks.
+DAY_PART_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -89,12 +91,15 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: Str
             BATCH, F.lit(batch_id))
         versions.replace_parts(rejects, paths.rejects, (BATCH, S.STATUS))
         versions.replace_parts(counts, paths.counts, (BATCH,))
-        valid = silver_from_typed(typed.filter(F.col(S.STATUS).isNull()).drop(S.STATUS), rules)
-        days = sorted(r[0] for r in valid.select(S.FIX_DAY).distinct().collect())
-        if not days:
+        valid = typed.filter(F.col(S.STATUS).isNull()).withColumn(S.FIX_DAY, day_key(S.FIX_TIME)).select(
+            *S.SILVER_COLUMNS)
+        sizes = dict(valid.groupBy(S.FIX_DAY).count().collect())
+        if not sizes:
             return
+        days = sorted(sizes)
         current = read_silver(spark, paths.silver).filter(F.col(S.FIX_DAY).isin(*days))
-        versions.replace_parts(latest_copy(current.unionByName(valid)), paths.silver, (S.FIX_DAY,))
+        merged = latest_copy_by_day(current.unionByName(valid), 1 + max(sizes.values()) // DAY_PART_ROWS)
+        versions.replace_parts(merged, paths.silver, (S.FIX_DAY,), as_dealt=True)
     finally:
         typed.unpersist()
     if gold:
