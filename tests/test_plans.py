@@ -1,7 +1,7 @@
 """Plan shape: no Python in the hot path, one shuffle to deduplicate, pruned scans."""
 
 from transitlake import jobs
-from transitlake.operators import quality, trips
+from transitlake.operators import journeys, quality, trips
 from transitlake.operators.conform import conform_schema
 
 
@@ -47,3 +47,8 @@ def test_touched_day_reads_prune_silver_partitions(spark):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(data_posicao" in plan and "2025-05-02" in plan
     assert {r[S.FIX_DAY] for r in df.collect()} == {"2025-05-02"}
+
+
+def test_trips_sort_fixes_once_for_all_windows(spark, small):
+    plan = _plan(journeys.vehicle_trips(jobs.silver(spark, small)))
+    assert sum(line.lstrip(" :+-*()0123456789").startswith("Sort [") for line in plan.splitlines()) == 6

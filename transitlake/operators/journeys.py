@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transitlake import schema as S
@@ -14,6 +14,16 @@ def _leg_m(lat: Column, lon: Column, to_lat: Column, to_lon: Column) -> Column:
     return F.round(haversine_m(lat, lon, to_lat, to_lon), 0).cast("bigint")
 
 
+def _known_line(line: str, order: WindowSpec) -> Column:
+    """The last line seen before a row in its stretch.
+
+    It takes the order that the stretches were numbered in, so rows are sorted once for both.
+    """
+    seen = F.last(F.when(F.col(line).isNotNull(), F.struct("stretch", line)), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, -1))
+    return F.when(seen["stretch"] == F.col("stretch"), seen[line])
+
+
 def _pieces(silver: DataFrame, max_gap_s: int) -> DataFrame:
     """Parts of trips that lie within one fix day.
 
@@ -27,13 +37,11 @@ def _pieces(silver: DataFrame, max_gap_s: int) -> DataFrame:
                                _leg_m(F.lag(S.LAT).over(day), F.lag(S.LON).over(day), F.col(S.LAT), F.col(S.LON))
                                .alias("leg_m"))
                  .withColumn("stretch", F.sum("gap").over(day)))
-    within = Window.partitionBy(S.VEHICLE, S.FIX_DAY, "stretch").orderBy(S.FIX_TIME)
-    line = F.last(S.LINE, ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1))
     # Line known so far; a first stretch may carry on the line of the day before.
     other = F.when(F.col("line").isNull(), (F.col("stretch") == 0) & (F.col("row") > 1)).otherwise(
         F.col(S.LINE) != F.col("line"))
     begins = (F.col("gap") == 1) | (F.col(S.LINE).isNotNull() & other)
-    return (stretches.withColumns({"line": line, "row": F.row_number().over(within)})
+    return (stretches.withColumns({"line": _known_line(S.LINE, day), "row": F.row_number().over(day)})
             .withColumn("begins", begins.cast("int"))
             .withColumn("piece", F.sum("begins").over(day))
             .groupBy(S.VEHICLE, S.FIX_DAY, "piece").agg(
@@ -58,10 +66,8 @@ def vehicle_trips(silver: DataFrame, max_gap_s: int = 1800) -> DataFrame:
     pieces = (_pieces(silver, max_gap_s)
               .withColumns({"gap": F.coalesce((gap > max_gap_s).cast("int"), F.lit(1)), "link_m": link})
               .withColumn("stretch", F.sum("gap").over(life)))
-    within = Window.partitionBy(S.VEHICLE, "stretch").orderBy("start")
-    known = F.last("line", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1))
     begins = (F.col("gap") == 1) | F.coalesce(F.col("line") != F.col("known"), F.lit(False))
-    return (pieces.withColumn("known", known).withColumn("begins", begins.cast("int"))
+    return (pieces.withColumn("known", _known_line("line", life)).withColumn("begins", begins.cast("int"))
             .withColumn("trip", F.sum("begins").over(life))
             .groupBy(S.VEHICLE, "trip").agg(
                 F.min("start").alias("trip_start"), F.max("end").alias("trip_end"), F.max("line").alias(S.LINE),
