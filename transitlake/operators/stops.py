@@ -109,16 +109,25 @@ def line_headways(schedule: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _plane(lat: str, lon: str) -> tuple[Column, Column]:
     """Metres east and north."""
-    return (F.col(lon) * _DEGREE_M * F.cos(F.radians(F.lit(_PLANE_LAT))), F.col(lat) * _DEGREE_M)
+    return (F.lit(_DEGREE_M) * F.cos(F.radians(F.lit(_PLANE_LAT))) * F.col(lon), F.col(lat) * _DEGREE_M)
 
 
-def _to_leg(x: Column, y: Column, leg: Column) -> Column:
-    """Distance from a point to the nearest point of a straight leg."""
-    dx, dy = leg["x2"] - leg["x1"], leg["y2"] - leg["y1"]
-    square = dx * dx + dy * dy
-    along = F.when(square > 0, ((x - leg["x1"]) * dx + (y - leg["y1"]) * dy) / square).otherwise(0.0)
-    along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
-    return F.hypot(x - leg["x1"] - along * dx, y - leg["y1"] - along * dy)
+def _to_way(x: Column, y: Column, way: str) -> Column:
+    """Distance from a point to the nearest point of any straight leg of a way.
+
+    The place along each leg is found first and then used for both axes, not worked out twice.
+    """
+    def place(leg: Column) -> Column:
+        along = F.when(leg["square"] > 0, ((x - leg["x"]) * leg["dx"] + (y - leg["y"]) * leg["dy"]) / leg["square"])
+        part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(along, F.lit(0.0))))
+        return F.struct(leg.alias("leg"), part.alias("part"))
+
+    def square(at: Column) -> Column:
+        east = x - at["leg"]["x"] - at["part"] * at["leg"]["dx"]
+        north = y - at["leg"]["y"] - at["part"] * at["leg"]["dy"]
+        return F.pow(east, F.lit(2.0)) + F.pow(north, F.lit(2.0))
+
+    return F.sqrt(F.array_min(F.transform(F.transform(way, place), square)))
 
 
 def off_route_fixes(calls: DataFrame, schedule: DataFrame, silver: DataFrame, limit_m: float = 300,
@@ -130,17 +139,17 @@ def off_route_fixes(calls: DataFrame, schedule: DataFrame, silver: DataFrame, li
     """
     order = Window.partitionBy("schedule_id").orderBy("stop_seq", "call_id")
     x, y = _plane("stop_lat", "stop_lon")
-    stops = calls.where(_known("stop_lat", "stop_lon")).select(
-        "schedule_id", x.alias("x1"), y.alias("y1"), F.lead(x).over(order).alias("x2"),
-        F.lead(y).over(order).alias("y2"))
-    ways = stops.where("x2 IS NOT NULL").groupBy("schedule_id").agg(
-        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("way"))
+    legs = calls.where(_known("stop_lat", "stop_lon")).select(
+        "schedule_id", x.alias("x"), y.alias("y"), (F.lead(x).over(order) - x).alias("dx"),
+        (F.lead(y).over(order) - y).alias("dy")).where("dx IS NOT NULL")
+    ways = legs.groupBy("schedule_id").agg(
+        F.collect_list(F.struct("x", "y", "dx", "dy", F.expr("dx * dx + dy * dy").alias("square"))).alias("way"))
     spans = calls.groupBy("schedule_id").agg(F.min("planned_time").alias("first"), F.max("planned_time").alias("last"))
     trips = (schedule.select("schedule_id", S.VEHICLE).distinct().join(spans.where("first IS NOT NULL"), "schedule_id")
              .join(ways, "schedule_id")
              .select("*", _slots(_micros("first"), _micros("last"), slot_min * 60).alias("slot")))
     px, py = _plane(S.LAT, S.LON)
-    far = F.array_min(F.transform("way", lambda leg: _to_leg(F.col("px"), F.col("py"), leg)))
+    far = _to_way(F.col("px"), F.col("py"), "way")
     return (_fixes_by_slot(silver, slot_min * 60).withColumns({"px": px, "py": py})
             .join(trips, [S.VEHICLE, "slot"]).where(F.col(S.FIX_TIME).between(F.col("first"), F.col("last")))
             .select("schedule_id", S.VEHICLE, S.FIX_TIME, S.LAT, S.LON, far.alias("distance_m"))
