@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from transitlake import schema as S
@@ -30,6 +30,8 @@ _RANK = "__transitlake_rank"
 _PRE = "__transitlake_prestatus"
 _PART = "__transitlake_part"
 
+REPLACED_ON = "replaced_on"
+
 
 def has_required(df_cols: Sequence[str] | None = None) -> Column:
     """True when vehicle, fix time and both coordinates are non-NULL."""
@@ -115,6 +117,31 @@ def latest_copy_by_day(silver: DataFrame, parts_per_day: int = 1) -> DataFrame:
     return latest_copy(dealt, (S.FIX_DAY, _PART, *S.FIX_KEY)).drop(_PART)
 
 
+def copies_over_time(valid: DataFrame, parts_per_day: int = 1) -> DataFrame:
+    """Each ingest date's best copy of a fix, with the date that brought a better one.
+
+    ``valid`` has its fix day.  On any date, a fix's winner among the rows landed so far is the one
+    row landed by then whose ``replaced_on`` is later or NULL.  Each day is left in ``parts_per_day``
+    parts.  Copies landed on the same date are cut down before rows move.
+    """
+    part = F.pmod(F.hash(*S.FIX_KEY), F.lit(parts_per_day))
+    best = latest_copy(valid, (*S.FIX_KEY, S.INGEST_DATE))
+    better = (Window.partitionBy(S.FIX_DAY, _PART, *S.FIX_KEY).orderBy(*winner_order())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (best.withColumn(_PART, part).repartition(S.FIX_DAY, _PART)
+            .withColumn(REPLACED_ON, F.min(S.INGEST_DATE).over(better)).drop(_PART))
+
+
+def with_status_once(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Typed rows with their row-local status, for filters on it.
+
+    Rows are counted on the way, which keeps Catalyst from moving such a filter below the typing and
+    parsing every field again for each comparison.
+    """
+    return typed.withColumn(S.STATUS, precheck_status(rules)).observe(
+        Observation(), F.count(F.lit(1)).alias("rows"))
+
+
 def with_prestatus(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return typed.withColumn(_PRE, precheck_status(rules))
 

@@ -40,15 +40,17 @@ from transitlake.operators.profiles import ingest_day_gate, touched_days
 from transitlake.operators.marts import CELLS_WITH, VEHICLE_DAILY_STATS_SQL
 from transitlake.operators.quality import (
     FUNNEL_TAIL,
+    REPLACED_ON,
     SILVER_CHAIN,
     SILVER_WITH,
+    copies_over_time,
     duck_fix_time,
     typed_cte,
     funnel_rows,
     latest_copy,
     precheck_status,
     silver_from_typed,
-    valid_rows,
+    with_status_once,
 )
 from transitlake.functions.parsing import day_key, parse_fix_time
 from transitlake.plans import fs
@@ -63,6 +65,8 @@ GOLD_TABLES = ("speed_by_zone", "speed_by_line_day", "vehicle_daily_stats")
 DAY_KEYED_GOLD = ("speed_by_line_day", "vehicle_daily_stats")
 GOLD_MONTH = "mes_posicao"
 REJECT_STATUSES = (S.OFF_GRID, S.SPEED_OUTLIER)
+#: Landed rows for each part of a day in a replay: the most in one task if all fell on one day.
+HISTORY_PART_ROWS = 25_000_000
 
 
 @dataclass(frozen=True)
@@ -95,9 +99,7 @@ class StopRequested(RuntimeError):
 
 def reject_rows(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Off-grid and over-limit rows with their status, for the reject tables."""
-    return typed.withColumn(S.STATUS, precheck_status(rules)).filter(
-        F.col(S.STATUS).isin(*REJECT_STATUSES)
-    )
+    return with_status_once(typed, rules).filter(F.col(S.STATUS).isin(*REJECT_STATUSES))
 
 
 def _read_rejects(spark: SparkSession, paths: TablePaths, status: str) -> DataFrame:
@@ -392,23 +394,24 @@ def rebuild_by_ingest_day(spark: SparkSession, bronze: DataFrame, paths: TablePa
     """Replay landed history one ingest date at a time.
 
     Round ``d`` rebuilds the Silver days that the rows landed on ``d`` touch, from
-    all rows landed up to ``d``; the end state equals a full build. Valid rows are
-    typed once, into a table by fix day, so a round reads only its own days.
+    all rows landed up to ``d``; the end state equals a full build.  Valid rows are
+    typed and ranked once, into a table by fix day that tells when each copy was replaced,
+    so a round reads only its own days and picks their winners without a shuffle.
     """
-    typed = conform_schema(bronze, rules)
     write_rejects(bronze, paths, rules)
     history = f"{paths.root}/_valid_by_day/{uuid.uuid4().hex}"
-    day = day_key(F.col(S.FIX_TIME))
-    valid_rows(typed, rules).select(
-        *[c for c in S.SILVER_COLUMNS if c != S.FIX_DAY], day.alias(S.FIX_DAY),
-        F.col(S.INGEST_DATE).alias("landed_on"), day.alias("of_day"),
-    ).write.partitionBy("of_day").parquet(history)
-    valid = spark.read.parquet(history)
-    rounds = (valid.groupBy("landed_on").agg(F.collect_set(S.FIX_DAY).alias("days"))
-              .orderBy("landed_on").collect())
+    valid = (with_status_once(conform_schema(bronze, rules), rules).where(F.col(S.STATUS).isNull())
+             .drop(S.STATUS).withColumn(S.FIX_DAY, day_key(S.FIX_TIME)))
+    copies = copies_over_time(valid, 1 + bronze.count() // HISTORY_PART_ROWS)
+    copies.write.partitionBy(S.FIX_DAY).parquet(history)
+    copies = spark.read.schema(copies.schema).parquet(history)
+    rounds = (copies.groupBy(S.INGEST_DATE).agg(F.collect_set(S.FIX_DAY).alias("days"))
+              .orderBy(S.INGEST_DATE).collect())
     for landed_on, days in rounds:
-        seen = valid.where(F.col("of_day").isin(days) & (F.col("landed_on") <= F.lit(landed_on)))
-        versions.replace_parts(latest_copy(seen).select(*S.SILVER_COLUMNS), paths.silver, (S.FIX_DAY,))
+        date = F.lit(landed_on).cast("date")
+        winners = copies.where(F.col(S.FIX_DAY).isin(days) & (F.col(S.INGEST_DATE) <= date)
+                               & (F.col(REPLACED_ON).isNull() | (F.col(REPLACED_ON) > date)))
+        versions.replace_parts(winners.select(*S.SILVER_COLUMNS), paths.silver, (S.FIX_DAY,), as_dealt=True)
     return read_silver(spark, paths.silver)
 
 
