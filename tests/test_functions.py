@@ -66,3 +66,12 @@ def test_mean_accepts_very_large_values(spark):
                                "g int, x double")
     got = dict(df.groupBy("g").agg(exact_mean("x")).collect())
     assert got == {1: 10.08, 2: -5e19, 3: -1e40}
+
+
+def test_fix_times_of_odd_shape_are_null_and_need_no_parse_by_format(spark):
+    # Made-up texts: one good time, then lengths, places and dates that don't fit.
+    texts = ["2025-06-01 10:00:00", "20255-1-01 10:00:00", "2025-6-001 10:00:00", "2025-02-30 10:00:00",
+             "2025-06-01 24:00:00", "2025-06-01T10:00:00", " 2025-06-01 10:00:0", None]
+    parsed = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_fix_time("t").cast("string"))
+    assert [r[0] for r in parsed.collect()] == [texts[0]] + [None] * 7
+    assert "gettimestamp" not in parsed._jdf.queryExecution().optimizedPlan().toString().lower()
