@@ -1,6 +1,7 @@
 """Stops, trips, detours and feed gaps on a few rows made up for the test, with literal results."""
 
 import datetime as dt
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -64,6 +65,15 @@ def test_distance_to_the_way_is_that_to_its_nearest_leg(spark):
     assert [(r[S.FIX_TIME], round(r["distance_m"], 3)) for r in far] == [(at("01 12:30"), 301.0)]
 
 
+def test_distance_to_the_way_keeps_its_last_digits(spark):
+    plan = spark.createDataFrame([(1, "A", "L", "2025-05-01", None)], PLAN)
+    calls = [(1, 1, 1, "s", LAT - 0.01, LON, at("01 10:00")), (2, 1, 2, "s", LAT, LON, at("01 11:00"))]
+    near = fixes(spark, [("A", f"01 10:{i}", 301 + 7.3 * i, None) for i in range(10, 40)])
+    far = stops.off_route_fixes(spark.createDataFrame(calls, CALLS), plan, near).collect()
+    exact = [float((Fraction(r[S.LAT]) - Fraction(LAT)) * 111_195) for r in far]
+    assert len(far) == 30 and max(abs(r["distance_m"] - e) for r, e in zip(far, exact)) < 1e-11
+
+
 def test_trips_are_stitched_across_midnight(spark):
     rows = [("A", "01 23:40", 0, "X"), ("A", "01 23:55", 100, None), ("A", "02 00:10", 200, None),
             ("A", "02 00:20", 300, "X"), ("A", "02 00:30", 400, "Y"), ("A", "02 00:40", 400, None),

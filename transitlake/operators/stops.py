@@ -18,6 +18,7 @@ _SECOND = 1_000_000
 #: Metres per degree on the plane on which distances to a planned way are taken.
 _DEGREE_M = 111_195
 _PLANE_LAT = 19.9
+_PLANE_ORIGIN = (-20, -44)
 
 
 def _micros(time: Column | str) -> Column:
@@ -108,8 +109,9 @@ def line_headways(schedule: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def _plane(lat: str, lon: str) -> tuple[Column, Column]:
-    """Metres east and north."""
-    return (F.lit(_DEGREE_M) * F.cos(F.radians(F.lit(_PLANE_LAT))) * F.col(lon), F.col(lat) * _DEGREE_M)
+    """Metres east and north of a point near the city, so that distances lose no digits to large numbers."""
+    east, north = F.col(lon) - _PLANE_ORIGIN[1], F.col(lat) - _PLANE_ORIGIN[0]
+    return F.lit(_DEGREE_M) * F.cos(F.radians(F.lit(_PLANE_LAT))) * east, F.lit(_DEGREE_M) * north
 
 
 def _to_way(x: Column, y: Column, way: str) -> Column:
@@ -210,7 +212,8 @@ SELECT id_linha, data_posicao, departure_time, id_veiculo, previous_vehicle,
 FROM ordered WHERE previous_vehicle IS NOT NULL"""
 
 OFF_ROUTE_FIXES_SQL = SILVER_WITH + """, places AS (
-  SELECT schedule_id, stop_seq, call_id, 111195 * stop_lat AS y, 111195 * cos(radians(19.9)) * stop_lon AS x
+  SELECT schedule_id, stop_seq, call_id, 111195 * (stop_lat + 20) AS y,
+    111195 * cos(radians(19.9)) * (stop_lon + 44) AS x
   FROM trip_stops WHERE NOT isnan(stop_lat) AND NOT isnan(stop_lon)),
 legs AS (
   SELECT schedule_id, x, y, lead(x) OVER w - x AS dx, lead(y) OVER w - y AS dy
@@ -218,7 +221,7 @@ legs AS (
 spans AS (
   SELECT schedule_id, min(planned_time) AS t1, max(planned_time) AS t2 FROM trip_stops GROUP BY schedule_id),
 fixes AS (
-  SELECT schedule_id, f.*, 111195 * latitude AS py, 111195 * cos(radians(19.9)) * longitude AS px
+  SELECT schedule_id, f.*, 111195 * (latitude + 20) AS py, 111195 * cos(radians(19.9)) * (longitude + 44) AS px
   FROM trip_schedule s JOIN spans USING (schedule_id) JOIN silver f ON f.id_veiculo = s.id_veiculo
     AND f.timestamp_posicao BETWEEN t1 AND t2),
 along AS (
